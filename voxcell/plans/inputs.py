@@ -1,34 +1,93 @@
-"""Shared building blocks for the jobs: every job starts from a folder of input
-tables (see :mod:`voxcell.sources.tables`) and derives the same intermediate
-tables in the same way."""
+"""Shared building blocks for the jobs.
+
+Every job starts from a folder of input tables (see
+:mod:`voxcell.sources.tables`) and derives the same intermediate tables the
+same way. :class:`Run` derives each of them once per job: the small
+cell-level tables (manifest, constancy violations, FOVs, quarantine) are
+written under the checkpoint folder the first time they are needed, so later
+plans scan a few files instead of re-deriving them, and a lost executor
+re-reads them instead of recomputing their lineage.
+"""
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from voxcell.operators.validation import constant_column_violations, split_quarantine
 from voxcell.plans.prepare import fov_manifest, prepare_manifest
+from voxcell.session import materialize
 from voxcell.sources import tables as S
 
 
-def manifest(spark: SparkSession, root: str, sample: float = 1.0, seed: int = 0) -> DataFrame:
-    """The prepared manifest of the run folder ``root``."""
-    return prepare_manifest(S.read_cell_records(spark, root), S.read_cell_lines(spark, root),
-                            sample=sample, seed=seed)
+class Run:
+    """The input tables of one folder and the cell-level tables derived from them."""
+
+    def __init__(self, spark: SparkSession, root: str, sample: float = 1.0, seed: int = 0,
+                 keep: bool = True):
+        self.spark, self.root, self.sample, self.seed = spark, root, sample, seed
+        self.keep = keep
+
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        return materialize(df, name) if self.keep else df
+
+    # raw tables
+    @property
+    def cell_records(self) -> DataFrame:
+        return S.read_cell_records(self.spark, self.root)
+
+    @property
+    def cell_lines(self) -> DataFrame:
+        return S.read_cell_lines(self.spark, self.root)
 
+    @property
+    def image_files(self) -> DataFrame:
+        return S.read_image_files(self.spark, self.root)
 
-def violations(spark: SparkSession, root: str, man: DataFrame | None = None) -> DataFrame:
-    man = manifest(spark, root) if man is None else man
-    return constant_column_violations(man)
+    @property
+    def raw_voxels(self) -> DataFrame:
+        return S.read_raw_voxels(self.spark, self.root)
 
+    @property
+    def label_voxels(self) -> DataFrame:
+        return S.read_label_voxels(self.spark, self.root)
 
-def fovs(spark: SparkSession, root: str, man: DataFrame | None = None) -> DataFrame:
-    man = manifest(spark, root) if man is None else man
-    return fov_manifest(man, constant_column_violations(man))
+    @property
+    def output_files(self) -> DataFrame:
+        return S.read_output_files(self.spark, self.root)
 
+    # derived cell-level tables
+    @cached_property
+    def manifest(self) -> DataFrame:
+        return self._keep(prepare_manifest(self.cell_records, self.cell_lines,
+                                           sample=self.sample, seed=self.seed), "manifest")
 
-def processable_cells(spark: SparkSession, root: str, man: DataFrame | None = None):
-    """(cells that per-cell steps can process, quarantined cells with reasons)."""
-    man = manifest(spark, root) if man is None else man
-    return split_quarantine(man, constant_column_violations(man),
-                            S.read_image_files(spark, root), S.read_label_voxels(spark, root))
+    @cached_property
+    def violations(self) -> DataFrame:
+        return self._keep(constant_column_violations(self.manifest), "violations")
+
+    @cached_property
+    def fovs(self) -> DataFrame:
+        return self._keep(fov_manifest(self.manifest, self.violations), "fovs")
+
+    @cached_property
+    def _split(self):
+        ok, bad = split_quarantine(self.manifest, self.violations, self.image_files,
+                                   self.label_voxels)
+        return self._keep(ok, "cells"), self._keep(bad, "quarantine")
+
+    @property
+    def cells(self) -> DataFrame:
+        """Manifest rows that per-cell steps can process."""
+        return self._split[0]
+
+    @property
+    def quarantine(self) -> DataFrame:
+        """(CellId, reason) of cells set aside before per-cell work."""
+        return self._split[1]
+
+
+def manifest(spark: SparkSession, root: str, sample: float = 1.0, seed: int = 0) -> DataFrame:
+    """The prepared manifest of the run folder ``root`` (lazy, not written)."""
+    return Run(spark, root, sample, seed, keep=False).manifest

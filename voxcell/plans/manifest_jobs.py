@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from voxcell.operators import manifest as M
 from voxcell.operators import resume as R
 from voxcell.operators import validation as V
-from voxcell.plans import inputs
+from voxcell.plans.inputs import Run, manifest
 from voxcell.plans.prepare import register_raw
 from voxcell.sources import tables as S
 
@@ -23,12 +23,12 @@ DEFAULT_OUT_DIR = "results"
 def prepare_manifest(spark: SparkSession, root: str, sample: float = 1.0,
                      seed: int = 0) -> DataFrame:
     """The cell manifest: deduplicated, enriched, renamed and trimmed."""
-    return inputs.manifest(spark, root, sample=sample, seed=seed)
+    return manifest(spark, root, sample=sample, seed=seed)
 
 
 def register_raw_manifest(spark: SparkSession, root: str) -> DataFrame:
     """The manifest accepted as a run's first dataset after the column check."""
-    return register_raw(inputs.manifest(spark, root))
+    return register_raw(manifest(spark, root))
 
 
 def check_required_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -38,22 +38,22 @@ def check_required_fields(spark: SparkSession, root: str) -> DataFrame:
 
 def check_fov_constant_columns(spark: SparkSession, root: str) -> DataFrame:
     """(FOVId, column_name, n_values) for columns that vary within a FOV."""
-    return inputs.violations(spark, root)
+    return Run(spark, root).violations
 
 
 def fov_manifest(spark: SparkSession, root: str) -> DataFrame:
     """One row per consistent FOV with its field-level columns."""
-    return inputs.fovs(spark, root)
+    return Run(spark, root).fovs
 
 
 def manifest_counts(spark: SparkSession, root: str) -> DataFrame:
-    return M.manifest_counts(inputs.manifest(spark, root))
+    return M.manifest_counts(manifest(spark, root))
 
 
 def stratified_sample_cells(spark: SparkSession, root: str, fraction: float = 0.5,
                             seed: int = 7) -> DataFrame:
     """An exact per-line fraction of the manifest's cells."""
-    man = inputs.manifest(spark, root)
+    man = Run(spark, root).manifest
     return M.stratified_sample(man, "CellLineId", fraction, seed).select(
         "CellId", "CellLineId", *[c for c in man.columns if c not in ("CellId", "CellLineId")])
 
@@ -75,41 +75,43 @@ def dedupe_cells(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_bad_cells(spark: SparkSession, root: str) -> DataFrame:
     """Cells no per-cell step can process, each with its first reason."""
-    return inputs.processable_cells(spark, root)[1]
+    return Run(spark, root).quarantine
 
 
 def attach_step_results(spark: SparkSession, root: str) -> DataFrame:
     """Standardization results joined back onto the manifest's cells."""
-    man = inputs.manifest(spark, root)
-    status = R.pending_fovs(inputs.fovs(spark, root, man), S.read_output_files(spark, root))
+    run = Run(spark, root)
+    man = run.manifest
+    status = R.pending_fovs(run.fovs, run.output_files)
     done = status.filter(F.col("done"))
     out = M.attach_results(man, done, "FOVId", ["StandardizedFOVPath"])
     return out.select("CellId", "FOVId", "StandardizedFOVPath")
 
 
 def artifact_paths(spark: SparkSession, root: str, out_dir: str = DEFAULT_OUT_DIR) -> DataFrame:
-    return R.artifact_paths(inputs.manifest(spark, root), out_dir)
+    return R.artifact_paths(manifest(spark, root), out_dir)
 
 
 def resume_pending_fovs(spark: SparkSession, root: str) -> DataFrame:
-    return R.pending_fovs(inputs.fovs(spark, root), S.read_output_files(spark, root))
+    run = Run(spark, root)
+    return R.pending_fovs(run.fovs, run.output_files)
 
 
 def resume_pending_cells(spark: SparkSession, root: str) -> DataFrame:
-    return R.pending_cells(inputs.manifest(spark, root), S.read_output_files(spark, root))
+    return R.pending_cells(manifest(spark, root), S.read_output_files(spark, root))
 
 
 def resume_pending_cell_images(spark: SparkSession, root: str) -> DataFrame:
-    return R.pending_cell_images(inputs.manifest(spark, root), S.read_output_files(spark, root))
+    return R.pending_cell_images(manifest(spark, root), S.read_output_files(spark, root))
 
 
 def stale_outputs(spark: SparkSession, root: str) -> DataFrame:
-    return R.stale_outputs(S.read_output_files(spark, root), inputs.manifest(spark, root))
+    return R.stale_outputs(S.read_output_files(spark, root), manifest(spark, root))
 
 
 def cells_per_cell_line(spark: SparkSession, root: str) -> DataFrame:
-    return M.cells_per_cell_line(inputs.manifest(spark, root))
+    return M.cells_per_cell_line(manifest(spark, root))
 
 
 def plate_well_summary(spark: SparkSession, root: str) -> DataFrame:
-    return M.plate_well_summary(inputs.manifest(spark, root))
+    return M.plate_well_summary(manifest(spark, root))
