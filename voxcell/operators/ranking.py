@@ -40,11 +40,13 @@ def rank_within_groups(df: DataFrame, groups: list[str], order: list[str],
         Window.unboundedPreceding, -1)
     offsets = counts.withColumn(_OFFSET, F.coalesce(F.sum("_n").over(before), F.lit(0)))
     keys = [_PID] + groups
-    cond = [ranked[k].eqNullSafe(offsets[k]) for k in keys]
-    joined = ranked.join(offsets, cond, "inner")
+    renamed = offsets.select(*[F.col(k).alias(f"_o_{i}") for i, k in enumerate(keys)],
+                             F.col(_OFFSET))
+    cond = [F.col(k).eqNullSafe(F.col(f"_o_{i}")) for i, k in enumerate(keys)]
+    joined = ranked.join(renamed, cond, "inner")
     return joined.select(
-        *[ranked[c] for c in ranked.columns if c not in (_PID, _LOCAL)],
-        (offsets[_OFFSET] + ranked[_LOCAL]).cast("bigint").alias(out))
+        *[c for c in ranked.columns if c not in (_PID, _LOCAL)],
+        (F.col(_OFFSET) + F.col(_LOCAL)).cast("bigint").alias(out))
 
 
 def exact_sample_per_group(df: DataFrame, group: str, fraction: float, seed: int,
