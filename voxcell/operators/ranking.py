@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voxcell.session import materialize
+from voxcell.session import materialize_if_configured
 
 _PID = "_rank_part"
 _LOCAL = "_rank_local"
@@ -34,7 +34,7 @@ def rank_within_groups(df: DataFrame, groups: list[str], order: list[str],
     ranged = df.repartitionByRange(n, *[F.col(c) for c in groups + order]).withColumn(
         _PID, F.spark_partition_id())
     local = Window.partitionBy(_PID, *groups).orderBy(*order)
-    ranked = materialize(ranged.withColumn(_LOCAL, F.row_number().over(local) - 1), "rank")
+    ranked = materialize_if_configured(ranged.withColumn(_LOCAL, F.row_number().over(local) - 1), "rank")
     counts = ranked.groupBy(_PID, *groups).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*groups).orderBy(_PID).rowsBetween(
         Window.unboundedPreceding, -1)

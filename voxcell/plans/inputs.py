@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voxcell.operators.validation import constant_column_violations, split_quarantine
 from voxcell.plans.prepare import fov_manifest, prepare_manifest
-from voxcell.session import materialize
+from voxcell.session import materialize_if_configured
 from voxcell.sources import tables as S
 
 
@@ -26,11 +26,13 @@ class Run:
 
     def __init__(self, spark: SparkSession, root: str, sample: float = 1.0, seed: int = 0,
                  keep: bool = True):
+        # Intermediate tables are written only where the cluster names a
+        # shared checkpoint folder; otherwise plans stay lazy.
         self.spark, self.root, self.sample, self.seed = spark, root, sample, seed
         self.keep = keep
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
-        return materialize(df, name) if self.keep else df
+        return materialize_if_configured(df, name) if self.keep else df
 
     # raw tables
     @property

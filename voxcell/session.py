@@ -36,19 +36,27 @@ def build_session(master: str | None = None, app_name: str = "voxcell",
     return builder.getOrCreate()
 
 
+def configured_checkpoint_root(spark: SparkSession) -> str | None:
+    """The shared folder named by ``spark.checkpoint.dir``, or None when unset."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
+    return root.rstrip("/") if root else None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Raises when the setting is missing: a job that has to materialize data
     must not fall back to a folder only one machine can see.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    root = configured_checkpoint_root(spark)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder "
                            "that every executor can read and write")
-    return root.rstrip("/")
+    return root
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -59,6 +67,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def materialize_if_configured(df: DataFrame, name: str = "stage") -> DataFrame:
+    """:func:`materialize` when a shared checkpoint folder is set, else ``df`` as is.
+
+    Results are the same either way; without the folder the plan simply
+    stays lazy and a lost executor recomputes it from the inputs.
+    """
+    if configured_checkpoint_root(df.sparkSession) is None:
+        return df
+    return materialize(df, name)
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and read it back.
 
