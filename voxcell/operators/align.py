@@ -126,11 +126,11 @@ def scatter_aligned(src: DataFrame, pose: DataFrame, values: list[str],
     ``src`` has (CellId, z, y, x, *values); ``pose`` has CellId, angle,
     flip_x, flip_y and the rounded centre (oz, oy, ox). ``keep``, if given,
     is a condition on the aligned offsets (columns ``pz``, ``py``, ``px``)
-    that limits the outputs, for example to a box. Returns
+    and the pose's columns that limits the outputs, for example to a box;
+    it is applied before the shuffle. Returns
     (CellId, pz, py, px, *values) summed over contributions.
     """
-    j = src.join(pose.select("CellId", "angle", "flip_x", "flip_y", "oz", "oy", "ox"),
-                 "CellId", "inner")
+    j = src.join(pose, "CellId", "inner")
     dy, dx = F.col("y") - F.col("oy"), F.col("x") - F.col("ox")
     uy, ux = _forward(F.col("angle"), F.col("flip_x"), F.col("flip_y"), dy, dx)
     j = j.withColumns({"_uy": uy, "_ux": ux, "pz": F.col("z") - F.col("oz")})

@@ -18,7 +18,6 @@ from voxcell.operators import cells as C
 from voxcell.operators import features as FT
 from voxcell.operators.images import DEFAULT_CURRENT, DEFAULT_DESIRED, ROLES
 from voxcell.plans.standardize_jobs import StandardizeRun
-from voxcell.session import materialize_if_configured
 
 
 def raised_cell_voxels(cell_voxels: DataFrame, standardized: DataFrame, heights: DataFrame,
@@ -60,16 +59,16 @@ class FeatureRun(StandardizeRun):
         heights = self.fov_shape.join(vox.select("CellId", "FOVId").distinct(), "FOVId").select(
             "CellId", F.col("fov_z").alias("size_z"))
         vox = raised_cell_voxels(vox, self.standardized, heights, self.k)
-        return materialize_if_configured(vox, "std_cell_voxels")
+        return self._keep(vox, "std_cell_voxels")
 
     @cached_property
     def pose(self) -> DataFrame:
-        return materialize_if_configured(A.cell_pose(self.std_cell_voxels), "pose")
+        return self._keep(A.cell_pose(self.std_cell_voxels), "pose")
 
     @cached_property
     def registered(self) -> DataFrame:
         """Aligned, masked cells in their own registered boxes."""
-        return materialize_if_configured(A.register_cells(self.std_cell_voxels, self.pose), "registered")
+        return self._keep(A.register_cells(self.std_cell_voxels, self.pose), "registered")
 
     @property
     def registered_shape(self) -> DataFrame:
@@ -96,7 +95,7 @@ class FeatureRun(StandardizeRun):
         """One feature record per aligned cell: registration, structure, nucleus, membrane."""
         merged = FT.merge_features(self.registration_features, self.structure_localization,
                                    self.nucleus_features, self.membrane_features)
-        return materialize_if_configured(merged, "features")
+        return self._keep(merged, "features")
 
 
 def _run(spark, root, k=0, current=DEFAULT_CURRENT, desired=DEFAULT_DESIRED) -> FeatureRun:

@@ -24,7 +24,6 @@ from voxcell.operators import normalize as N
 from voxcell.operators import resample as RS
 from voxcell.operators import stencils as ST
 from voxcell.plans.image_jobs import ImageRun
-from voxcell.session import materialize_if_configured
 
 LABELS = ["nucleus_segmentation", "membrane_segmentation"]
 CHANNELS = LABELS + I.ROLES
@@ -90,7 +89,7 @@ class StandardizeRun(ImageRun):
     def standardized(self) -> DataFrame:
         """The six-channel volume of every readable FOV, written once per job."""
         normalized = N.normalize_all(self.resampled_intensity)
-        return materialize_if_configured(stack(normalized, self.resampled_labels), "standardized")
+        return self._keep(stack(normalized, self.resampled_labels), "standardized")
 
     @property
     def stacked_raw(self) -> DataFrame:
