@@ -2,17 +2,23 @@
 
 Every job starts from a folder of input tables (see
 :mod:`voxcell.sources.tables`) and derives the same intermediate tables the
-same way. :class:`Run` derives each of them once per job: the small
-cell-level tables (manifest, constancy violations, FOVs, quarantine) are
-written under the checkpoint folder the first time they are needed, so later
-plans scan a few files instead of re-deriving them, and a lost executor
-re-reads them instead of recomputing their lineage.
+same way. :class:`Run` derives each of them once per job:
+
+* small cell-level tables (manifest, constancy violations, FOVs,
+  quarantine, image errors: one row per cell or FOV) are persisted, so every
+  later plan reuses them; a lost executor recomputes them from their short
+  lineage over the cell export;
+* large voxel-level tables (standardized volumes, cell voxels, aligned
+  cells, crops, pictures) are written under the shared checkpoint folder,
+  which cuts their lineage: after an executor loss Spark re-reads the files
+  instead of recomputing the image work.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from voxcell.operators.validation import constant_column_violations, split_quarantine
@@ -32,8 +38,13 @@ class Run:
         self.keep = keep
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a large intermediate table once (see module notes)."""
         return materialize_if_configured(df, name) if self.keep else df
 
+    def _small(self, df: DataFrame) -> DataFrame:
+        """Persist a small cell- or FOV-level table for reuse within the job."""
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.keep else df
+
     # raw tables
     @property
     def cell_records(self) -> DataFrame:
@@ -62,22 +73,22 @@ class Run:
     # derived cell-level tables
     @cached_property
     def manifest(self) -> DataFrame:
-        return self._keep(prepare_manifest(self.cell_records, self.cell_lines,
-                                           sample=self.sample, seed=self.seed), "manifest")
+        return self._small(prepare_manifest(self.cell_records, self.cell_lines,
+                                            sample=self.sample, seed=self.seed))
 
     @cached_property
     def violations(self) -> DataFrame:
-        return self._keep(constant_column_violations(self.manifest), "violations")
+        return self._small(constant_column_violations(self.manifest))
 
     @cached_property
     def fovs(self) -> DataFrame:
-        return self._keep(fov_manifest(self.manifest, self.violations), "fovs")
+        return self._small(fov_manifest(self.manifest, self.violations))
 
     @cached_property
     def _split(self):
         ok, bad = split_quarantine(self.manifest, self.violations, self.image_files,
                                    self.label_voxels)
-        return self._keep(ok, "cells"), self._keep(bad, "quarantine")
+        return self._small(ok), self._small(bad)
 
     @property
     def cells(self) -> DataFrame:
