@@ -10,8 +10,9 @@ Output index ``j`` reads the source position ``s(j) = j * (n - 1) / (m - 1)``
   integers so that ties never depend on rounding.
 
 Instead of gathering neighbours for each output voxel (a self-join), every
-source voxel emits the few output indices it contributes to: a short
-``sequence`` per axis, filtered by weight. One ``groupBy`` on the output
+source voxel emits the few output indices it contributes to: an exploded
+short ``sequence`` per axis, filtered by weight as plain columns (so the
+whole scatter stays in generated code). One ``groupBy`` on the output
 position then sums the weighted values. Partial sums are combined map-side,
 so the shuffle carries at most one row per output voxel and map task, and
 no Python runs.
@@ -36,39 +37,39 @@ def _source_pos(j: Column, n: Column, m: Column) -> Column:
         .otherwise(F.lit(0.0))
 
 
-def linear_targets(i: Column, n: Column, m: Column) -> Column:
-    """array<struct<j, w>>: the outputs source index ``i`` reaches and its weights."""
+def linear_range(i: Column, n: Column, m: Column):
+    """(first, last) output index that source index ``i`` can reach linearly."""
     r = _ratio(n, m)
     # A single-voxel source axis feeds every output; otherwise the outputs
     # within one source step on either side are the only candidates.
     lo = F.when(n > 1, F.greatest(F.lit(0), F.floor((i - 1) * r).cast("int"))).otherwise(F.lit(0))
     hi = F.when(n > 1, F.least(m - 1, F.ceil((i + 1) * r).cast("int"))).otherwise(m - 1)
-    cands = F.sequence(lo, F.greatest(lo, hi))
-    weighted = F.transform(cands, lambda j: F.struct(
-        j.alias("j"),
-        F.when(n > 1, F.greatest(F.lit(0.0), F.lit(1.0) - F.abs(_source_pos(j, n, m) - i)))
-        .otherwise(F.lit(1.0)).alias("w")))
-    return F.filter(weighted, lambda t: (t["w"] > 1e-12) & (t["j"] <= m - 1))
+    return lo, F.greatest(lo, hi)
 
 
-def nearest_targets(i: Column, n: Column, m: Column) -> Column:
-    """array<int>: the outputs whose nearest source index is ``i``.
+def linear_weight(j: Column, i: Column, n: Column, m: Column) -> Column:
+    """Weight of source index ``i`` for output index ``j``: ``max(0, 1 - |s(j) - i|)``."""
+    return F.when(n > 1, F.greatest(F.lit(0.0), F.lit(1.0) - F.abs(_source_pos(j, n, m) - i))) \
+        .otherwise(F.lit(1.0))
 
-    ``nearest(j) = floor((2 j (n - 1) + (m - 1)) / (2 (m - 1)))`` for
-    ``m > 1`` and 0 otherwise, evaluated in 64-bit integers.
-    """
+
+def nearest_range(i: Column, n: Column, m: Column):
+    """(first, last) output index that may take source index ``i`` as its nearest."""
     r = _ratio(n, m)
     lo = F.greatest(F.lit(0), F.floor((i - 1) * r).cast("int"))
     hi = F.when(n > 1, F.least(m - 1, F.ceil((i + 1) * r).cast("int") + 1)).otherwise(m - 1)
-    cands = F.sequence(lo, F.greatest(lo, hi))
-    n64, m64 = n.cast("bigint"), m.cast("bigint")
+    return lo, F.greatest(lo, hi)
 
-    def nearest(j):
-        j64 = j.cast("bigint")
-        return F.when(m64 > 1, F.floor((2 * j64 * (n64 - 1) + (m64 - 1)) / (2 * (m64 - 1)))) \
-            .otherwise(F.lit(0))
 
-    return F.filter(cands, lambda j: nearest(j) == i)
+def nearest_index(j: Column, n: Column, m: Column) -> Column:
+    """Nearest source index of output ``j``, in 64-bit integers.
+
+    ``floor((2 j (n - 1) + (m - 1)) / (2 (m - 1)))`` for ``m > 1`` and 0
+    otherwise.
+    """
+    j64, n64, m64 = j.cast("bigint"), n.cast("bigint"), m.cast("bigint")
+    return F.when(m64 > 1, F.floor((2 * j64 * (n64 - 1) + (m64 - 1)) / (2 * (m64 - 1)))) \
+        .otherwise(F.lit(0))
 
 
 def _keys(key) -> list[str]:
@@ -89,10 +90,12 @@ def resample_linear(voxels: DataFrame, shapes: DataFrame, values: list[str],
     j = voxels.join(shapes.select(*cols), keys, "inner")
     weight = F.lit(1.0)
     for a in axes:
-        j = j.withColumn(f"_t{a}", F.explode(linear_targets(F.col(a), F.col(f"size_{a}"),
-                                                            F.col(f"out_{a}"))))
-        weight = weight * F.col(f"_t{a}.w")
-    pos = [F.col(f"_t{a}.j").alias(a) if a in axes else F.col(a) for a in AXES]
+        i, n, m = F.col(a), F.col(f"size_{a}"), F.col(f"out_{a}")
+        lo, hi = linear_range(i, n, m)
+        j = j.withColumn(f"_j{a}", F.explode(F.sequence(lo, hi)))
+        j = j.withColumn(f"_w{a}", linear_weight(F.col(f"_j{a}"), i, n, m)).filter(F.col(f"_w{a}") > 1e-12)
+        weight = weight * F.col(f"_w{a}")
+    pos = [F.col(f"_j{a}").alias(a) if a in axes else F.col(a) for a in AXES]
     scattered = j.select(*keys, *pos, *[(weight * F.col(v)).alias(v) for v in values])
     return scattered.groupBy(*keys, *AXES).agg(*[F.sum(v).alias(v) for v in values])
 
@@ -108,9 +111,11 @@ def resample_nearest(voxels: DataFrame, shapes: DataFrame, values: list[str],
     cols = keys + [f"size_{a}" for a in axes] + [f"out_{a}" for a in axes]
     j = voxels.join(shapes.select(*cols), keys, "inner")
     for a in axes:
-        j = j.withColumn(f"_t{a}", F.explode(nearest_targets(F.col(a), F.col(f"size_{a}"),
-                                                             F.col(f"out_{a}"))))
-    pos = [F.col(f"_t{a}").alias(a) if a in axes else F.col(a) for a in AXES]
+        i, n, m = F.col(a), F.col(f"size_{a}"), F.col(f"out_{a}")
+        lo, hi = nearest_range(i, n, m)
+        j = j.withColumn(f"_j{a}", F.explode(F.sequence(lo, hi)))
+        j = j.filter(nearest_index(F.col(f"_j{a}"), n, m) == i)
+    pos = [F.col(f"_j{a}").alias(a) if a in axes else F.col(a) for a in AXES]
     return j.select(*keys, *pos, *values)
 
 

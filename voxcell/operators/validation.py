@@ -126,7 +126,11 @@ def quarantine_reasons(manifest: DataFrame, violations: DataFrame, image_files:
 def split_quarantine(manifest: DataFrame, violations: DataFrame, image_files: DataFrame,
                      label_voxels: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(cells that per-cell steps can process, quarantined CellId with reason)."""
-    tagged = quarantine_reasons(manifest, violations, image_files, label_voxels)
+    return split_status(quarantine_reasons(manifest, violations, image_files, label_voxels))
+
+
+def split_status(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split :func:`quarantine_reasons` output into processable and quarantined cells."""
     ok = tagged.filter(F.col("reason").isNull()).drop("reason")
     bad = tagged.filter(F.col("reason").isNotNull()).select("CellId", "reason").dropDuplicates(["CellId"])
     return ok, bad

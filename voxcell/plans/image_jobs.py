@@ -24,7 +24,7 @@ class ImageRun(Run):
     @cached_property
     def errors(self) -> DataFrame:
         """(FOVId, reason) of FOVs whose images cannot be standardized."""
-        return self._small(I.image_errors(self.fovs, self.image_files, self.raw_voxels))
+        return self._keep(I.image_errors(self.fovs, self.image_files, self.raw_voxels), "image_errors")
 
     @property
     def selected(self) -> DataFrame:

@@ -4,10 +4,14 @@ Every job starts from a folder of input tables (see
 :mod:`voxcell.sources.tables`) and derives the same intermediate tables the
 same way. :class:`Run` derives each of them once per job:
 
-* small cell-level tables (manifest, constancy violations, FOVs,
-  quarantine, image errors: one row per cell or FOV) are persisted, so every
-  later plan reuses them; a lost executor recomputes them from their short
-  lineage over the cell export;
+* small cell-level tables derived from the cell export alone (manifest,
+  constancy violations, FOVs) stay lazy. They are cheap to derive, and
+  identical sub-plans within one query share their shuffles. Small tables
+  that scan image data (image errors, per-cell status) are written once,
+  like the large ones. They are deliberately not cached: a cached plan is substituted
+  into every later query with the same plan, and its recorded partitioning
+  can disagree with the partitions it actually holds once adaptive execution
+  has coalesced them.
 * large voxel-level tables (standardized volumes, cell voxels, aligned
   cells, crops, pictures) are written under the shared checkpoint folder,
   which cuts their lineage: after an executor loss Spark re-reads the files
@@ -18,10 +22,10 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from voxcell.operators.validation import constant_column_violations, split_quarantine
+from voxcell.operators.validation import (constant_column_violations, quarantine_reasons,
+                                         split_status)
 from voxcell.plans.prepare import fov_manifest, prepare_manifest
 from voxcell.session import materialize_if_configured
 from voxcell.sources import tables as S
@@ -42,8 +46,8 @@ class Run:
         return materialize_if_configured(df, name) if self.keep else df
 
     def _small(self, df: DataFrame) -> DataFrame:
-        """Persist a small cell- or FOV-level table for reuse within the job."""
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.keep else df
+        """A small cell- or FOV-level table, kept lazy (see module notes)."""
+        return df
 
     # raw tables
     @property
@@ -85,10 +89,17 @@ class Run:
         return self._small(fov_manifest(self.manifest, self.violations))
 
     @cached_property
+    def cell_status(self) -> DataFrame:
+        """Every manifest row with the reason it cannot be processed, or null.
+
+        Small, but it scans the label images, so it is written once per job.
+        """
+        return self._keep(quarantine_reasons(self.manifest, self.violations, self.image_files,
+                                             self.label_voxels), "cell_status")
+
+    @property
     def _split(self):
-        ok, bad = split_quarantine(self.manifest, self.violations, self.image_files,
-                                   self.label_voxels)
-        return self._small(ok), self._small(bad)
+        return split_status(self.cell_status)
 
     @property
     def cells(self) -> DataFrame:

@@ -64,14 +64,20 @@ class StandardizeRun(ImageRun):
         return out.filter(F.col("out_z").isNotNull() & F.col("out_y").isNotNull()
                           & F.col("out_x").isNotNull())
 
-    @property
+    @cached_property
     def resampled_intensity(self) -> DataFrame:
-        """(FOVId, z, y, x, dna, membrane, structure, brightfield) on the output grid."""
+        """(FOVId, z, y, x, dna, membrane, structure, brightfield) on the output grid.
+
+        Written once: normalization reads it for its statistics and again to
+        rescale every voxel.
+        """
         sel = self.selected.join(self.sizes.select("FOVId"), "FOVId", "left_semi")
         axes = RS.changed_axes(self.current, self.desired)
         if not axes:
-            return sel.select("FOVId", "z", "y", "x", *[F.col(r).cast("double") for r in I.ROLES])
-        return RS.resample_linear(sel, self.sizes, I.ROLES, "FOVId", axes)
+            out = sel.select("FOVId", "z", "y", "x", *[F.col(r).cast("double") for r in I.ROLES])
+        else:
+            out = RS.resample_linear(sel, self.sizes, I.ROLES, "FOVId", axes)
+        return self._keep(out, "resampled")
 
     @property
     def resampled_labels(self) -> DataFrame:
