@@ -7,13 +7,13 @@ volume count as 0.
 
 A Gaussian is separable, so the filter runs as two grouped passes:
 
-1. group by (key, z): each plane becomes a dense array and is filtered along
-   x and y with NumPy;
-2. group by (key, y): each slab is filtered along z.
+1. group by key and a block of a few z planes: the planes become a dense
+   array filtered along x and y with NumPy;
+2. group by key and a block of a few y rows: the slabs are filtered along z.
 
 Each pass moves every voxel once through a shuffle, whatever the width, and
-groups are single planes, so memory per task is bounded by one plane of
-one volume. Several widths are computed in the same passes.
+a group holds a few planes or slabs, so memory per task is bounded by a few
+planes of one volume. Several widths are computed in the same passes.
 """
 
 from __future__ import annotations
@@ -54,10 +54,17 @@ def filter_axis(a: np.ndarray, w: np.ndarray, axis: int) -> np.ndarray:
     return np.moveaxis(out, -1, axis)
 
 
+# Planes per group in the first pass and rows per group in the second: a
+# few planes amortize the per-group cost while memory stays a few planes.
+PLANES_PER_GROUP = 4
+ROWS_PER_GROUP = 8
+
+
 def _plane_schema(key_type, names):
     fields = [T.StructField("_key", key_type), T.StructField("z", T.IntegerType()),
               T.StructField("y", T.IntegerType()), T.StructField("x", T.IntegerType()),
-              T.StructField("present", T.BooleanType()), T.StructField("size_z", T.IntegerType())]
+              T.StructField("present", T.BooleanType()), T.StructField("size_z", T.IntegerType()),
+              T.StructField("size_x", T.IntegerType())]
     return T.StructType(fields + [T.StructField(n, T.DoubleType()) for n in names])
 
 
@@ -76,40 +83,47 @@ def gaussian_blurs(voxels: DataFrame, shapes: DataFrame, value: str, sigmas: dic
 
     def planes(pdf: pd.DataFrame) -> pd.DataFrame:
         sy, sx = int(pdf["size_y"].iloc[0]), int(pdf["size_x"].iloc[0])
+        zs_all = pdf["z"].to_numpy()
+        zs = np.unique(zs_all)
+        zi = np.searchsorted(zs, zs_all)
         ys, xs = pdf["y"].to_numpy(), pdf["x"].to_numpy()
         inside = (ys >= 0) & (ys < sy) & (xs >= 0) & (xs < sx)
-        a = np.zeros((sy, sx))
-        np.add.at(a, (ys[inside], xs[inside]), pdf["_v"].to_numpy()[inside])
-        present = np.zeros((sy, sx), dtype=bool)
-        present[ys[inside], xs[inside]] = True
-        yy, xx = np.meshgrid(np.arange(sy), np.arange(sx), indexing="ij")
-        out = {"_key": pdf["_key"].iloc[0], "z": pdf["z"].iloc[0], "y": yy.ravel(),
-               "x": xx.ravel(), "present": present.ravel(), "size_z": pdf["size_z"].iloc[0]}
+        a = np.zeros((len(zs), sy, sx))
+        np.add.at(a, (zi[inside], ys[inside], xs[inside]), pdf["_v"].to_numpy()[inside])
+        present = np.zeros(a.shape, dtype=bool)
+        present[zi[inside], ys[inside], xs[inside]] = True
+        zz, yy, xx = np.meshgrid(zs, np.arange(sy), np.arange(sx), indexing="ij")
+        out = {"_key": pdf["_key"].iloc[0], "z": zz.ravel(), "y": yy.ravel(), "x": xx.ravel(),
+               "present": present.ravel(), "size_z": pdf["size_z"].iloc[0], "size_x": sx}
         for n in names:
-            out[n] = filter_axis(filter_axis(a, weights[n], 0), weights[n], 1).ravel()
+            out[n] = filter_axis(filter_axis(a, weights[n], 1), weights[n], 2).ravel()
         return pd.DataFrame(out)
 
     def slabs(pdf: pd.DataFrame) -> pd.DataFrame:
-        sz = int(pdf["size_z"].iloc[0])
-        zs = pdf["z"].to_numpy()
-        xs = pdf["x"].to_numpy()
-        sx = int(xs.max()) + 1
+        sz, sx = int(pdf["size_z"].iloc[0]), int(pdf["size_x"].iloc[0])
+        zs, xs = pdf["z"].to_numpy(), pdf["x"].to_numpy()
+        ys_all = pdf["y"].to_numpy()
+        ys = np.unique(ys_all)
+        yi = np.searchsorted(ys, ys_all)
         keep = pdf["present"].to_numpy()
-        out = {"_key": pdf["_key"].to_numpy()[keep], "z": zs[keep], "y": pdf["y"].to_numpy()[keep],
-               "x": xs[keep], "present": keep[keep], "size_z": pdf["size_z"].to_numpy()[keep]}
+        out = {"_key": pdf["_key"].to_numpy()[keep], "z": zs[keep], "y": ys_all[keep], "x": xs[keep],
+               "present": keep[keep], "size_z": pdf["size_z"].to_numpy()[keep],
+               "size_x": pdf["size_x"].to_numpy()[keep]}
         inside = (zs >= 0) & (zs < sz)
         for n in names:
-            a = np.zeros((sz, sx))
-            a[zs[inside], xs[inside]] = pdf[n].to_numpy()[inside]
+            a = np.zeros((sz, len(ys), sx))
+            a[zs[inside], yi[inside], xs[inside]] = pdf[n].to_numpy()[inside]
             b = filter_axis(a, weights[n], 0)
             vals = np.zeros(len(pdf))
-            vals[inside] = b[zs[inside], xs[inside]]
+            vals[inside] = b[zs[inside], yi[inside], xs[inside]]
             out[n] = vals[keep]
         return pd.DataFrame(out)
 
     schema = _plane_schema(key_type, names)
-    first = src.groupBy("_key", "z").applyInPandas(planes, schema)
-    second = first.groupBy("_key", "y").applyInPandas(slabs, schema)
+    first = (src.withColumn("_block", F.floor(F.col("z") / PLANES_PER_GROUP))
+             .groupBy("_key", "_block").applyInPandas(planes, schema))
+    second = (first.withColumn("_block", F.floor(F.col("y") / ROWS_PER_GROUP))
+              .groupBy("_key", "_block").applyInPandas(slabs, schema))
     return second.select(F.col("_key").alias(key), "z", "y", "x", *names)
 
 

@@ -21,15 +21,21 @@ from voxcell.plans.inputs import Run
 class ImageRun(Run):
     """A :class:`Run` with the image-level tables derived once per job."""
 
+    @cached_property
+    def voxel_table(self) -> DataFrame:
+        """Per voxel of each FOV's raw image at time 0: defects and picked channels."""
+        return self._keep(I.fov_voxel_table(self.fovs, self.image_files, self.raw_voxels), "fov_voxels")
+
     @cached_property
     def errors(self) -> DataFrame:
         """(FOVId, reason) of FOVs whose images cannot be standardized."""
-        return self._keep(I.image_errors(self.fovs, self.image_files, self.raw_voxels), "image_errors")
+        return self._keep(I.image_errors_from_table(self.fovs, self.image_files, self.voxel_table),
+                          "image_errors")
 
     @property
     def selected(self) -> DataFrame:
         """Four intensity channels of every readable FOV at time 0."""
-        return I.select_channels(self.fovs, self.image_files, self.raw_voxels, self.errors)
+        return I.selected_from_table(self.voxel_table, self.errors)
 
     @property
     def same_grid(self) -> DataFrame:
