@@ -137,6 +137,14 @@ def test_png_round_trip_through_spark_image_reader(spark, scratch_dir):
     assert (img["height"], img["width"], img["nChannels"]) == (5, 7, 3)
     bgr = np.frombuffer(bytes(img["data"]), dtype=np.uint8).reshape(5, 7, 3)
     np.testing.assert_array_equal(bgr[..., ::-1], rgb)
+    from voxcell.sources.images import read_pictures
+
+    pixels = read_pictures(spark, f"{scratch_dir}/png").collect()
+    assert len(pixels) == 35 and {p["id"] for p in pixels} == {"picture"}
+    got = np.zeros_like(rgb)
+    for p in pixels:
+        got[p["row"], p["col"]] = (p["r"], p["g"], p["b"])
+    np.testing.assert_array_equal(got, rgb)
 
 
 def _read_tiff_pages(blob):

@@ -97,11 +97,6 @@ class StandardizeRun(ImageRun):
         normalized = N.normalize_all(self.resampled_intensity)
         return self._keep(stack(normalized, self.resampled_labels), "standardized")
 
-    @property
-    def stacked_raw(self) -> DataFrame:
-        """Six raw channels on the original grid, for FOVs whose grids agree."""
-        return self.stacked
-
 
 def standardize_fovs(spark: SparkSession, root: str, current=I.DEFAULT_CURRENT,
                      desired=I.DEFAULT_DESIRED) -> DataFrame:
