@@ -97,3 +97,21 @@ def test_jobs_do_not_depend_on_shuffle_partitions(spark, data_root):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_crop_with_the_unraised_mask_given_explicitly_is_unchanged(spark, data_root):
+    from voxcell.operators import render as RD
+    from voxcell.plans.picture_jobs import PictureRun
+
+    run = PictureRun(spark, f"{data_root}/sf0.001")
+    mask = run.std_cell_voxels.filter("in_membrane").select("CellId", "z", "y", "x")
+    default = RD.crop_cells(run.standardized, run.cells, run.pose, run.box)
+    given = RD.crop_cells(run.standardized, run.cells, run.pose, run.box, mask)
+
+    def rows(df):
+        return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect())
+
+    assert rows(default) == rows(given)
+    raised = PictureRun(spark, f"{data_root}/sf0.001", cell_ceiling_adjustment=5)
+    assert raised.crop.filter("membrane_segmentation > 0").count() >= \
+        run.crop.filter("membrane_segmentation > 0").count()

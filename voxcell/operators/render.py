@@ -70,14 +70,16 @@ def box_bounds(box_col: str) -> tuple:
 
 
 def crop_cells(standardized: DataFrame, cells: DataFrame, pose: DataFrame,
-               box: DataFrame) -> DataFrame:
+               box: DataFrame, membrane_mask: DataFrame | None = None) -> DataFrame:
     """Unmasked 3D crop of every cell, aligned into the common box.
 
     Voxels of neighbouring cells stay in the crop. The masks are the cell's
     own nucleus and membrane labels as 0/1 values, interpolated like the
     intensities and not re-binarized. Each FOV voxel is considered only for
     the cells of its FOV whose box could reach it (a rotation-free distance
-    bound), then scattered into the box. Returns
+    bound), then scattered into the box. ``membrane_mask`` (CellId, z, y, x),
+    when given, replaces each cell's membrane label test, for example by a
+    mask whose ceiling was raised. Returns
     (CellId, z, y, x, nucleus_segmentation, membrane_segmentation, *intensities)
     with (z, y, x) indexing the box.
     """
@@ -89,10 +91,17 @@ def crop_cells(standardized: DataFrame, cells: DataFrame, pose: DataFrame,
     near = ((F.abs(F.col("z") - F.col("oz")) <= F.col("box_z") / 2 + 1)
             & ((F.col("y") - F.col("oy")) * (F.col("y") - F.col("oy"))
                + (F.col("x") - F.col("ox")) * (F.col("x") - F.col("ox")) <= 2 * half_plane * half_plane))
-    src = j.filter(near).select(
+    j = j.filter(near)
+    if membrane_mask is None:
+        in_membrane = F.col("membrane_segmentation") == F.col("CellIndex")
+    else:
+        flags = membrane_mask.select("CellId", "z", "y", "x", F.lit(True).alias("_in_membrane"))
+        j = j.join(flags, ["CellId", "z", "y", "x"], "left")
+        in_membrane = F.col("_in_membrane").isNotNull()
+    src = j.select(
         "CellId", "z", "y", "x",
         (F.col("nucleus_segmentation") == F.col("CellIndex")).cast("double").alias("nucleus_segmentation"),
-        (F.col("membrane_segmentation") == F.col("CellIndex")).cast("double").alias("membrane_segmentation"),
+        in_membrane.cast("double").alias("membrane_segmentation"),
         *ROLES)
     values = ["nucleus_segmentation", "membrane_segmentation"] + ROLES
     keep = F.lit(True)

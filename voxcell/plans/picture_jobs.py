@@ -55,8 +55,12 @@ class PictureRun(FeatureRun):
 
     @cached_property
     def crop(self) -> DataFrame:
+        """Aligned crops; with a ceiling adjustment, the raised membrane mask is cropped."""
+        raised = None
+        if self.k > 1:
+            raised = self.std_cell_voxels.filter("in_membrane").select("CellId", "z", "y", "x")
         return self._keep(
-            RD.crop_cells(self.standardized, self.cells, self.pose, self.box), "crop")
+            RD.crop_cells(self.standardized, self.cells, self.pose, self.box, raised), "crop")
 
     @cached_property
     def pictures(self) -> DataFrame:
