@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -115,3 +116,22 @@ def test_crop_with_the_unraised_mask_given_explicitly_is_unchanged(spark, data_r
     raised = PictureRun(spark, f"{data_root}/sf0.001", cell_ceiling_adjustment=5)
     assert raised.crop.filter("membrane_segmentation > 0").count() >= \
         run.crop.filter("membrane_segmentation > 0").count()
+
+
+def test_feature_summary_by_line_matches_pandas(spark, data_root):
+    from voxcell.plans import feature_jobs
+
+    folder = f"{data_root}/sf0.001"
+    run = feature_jobs.FeatureRun(spark, folder)
+    feats = run.features.toPandas()
+    lines = run.manifest.select("CellId", "CellLineId").toPandas().drop_duplicates("CellId")
+    merged = feats.merge(lines, on="CellId")
+    got = {r["CellLineId"]: r for r in feature_jobs.feature_summary_by_line(spark, folder).collect()}
+    assert set(got) == set(merged["CellLineId"].astype(int))
+    for line, part in merged.groupby("CellLineId"):
+        row = got[int(line)]
+        assert row["n_cells"] == len(part)
+        for name in ("cell_shape_volume", "dna_shape_sphericity"):
+            values = part[name].dropna().astype(float)
+            assert row[f"{name}_median"] == pytest.approx(values.median())
+            assert row[f"{name}_mean"] == pytest.approx(values.mean())

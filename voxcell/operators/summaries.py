@@ -38,3 +38,23 @@ def volume_by_line(shapes: DataFrame, manifest: DataFrame, exact: bool = True) -
     if exact:
         cols.append("mean_nuc_ratio")
     return per.select(*cols)
+
+
+# Features summarized per cell line: volumes, sphericities and the distal ratio.
+LINE_FEATURES = ["dna_shape_volume", "cell_shape_volume", "dna_shape_sphericity",
+                 "cell_shape_sphericity", "dna_cell_struct_cyto_distal_ratio"]
+
+
+def features_by_line(features: DataFrame, manifest: DataFrame, names=LINE_FEATURES) -> DataFrame:
+    """Per cell line: cells with features, and the median and mean of each feature.
+
+    Medians are exact (``percentile`` keeps a count per distinct value and
+    merges partial results, so a line holding most cells still aggregates
+    map-side); nulls are left out of each statistic.
+    """
+    lines = manifest.select("CellId", "CellLineId").dropDuplicates(["CellId"])
+    j = features.select("CellId", *names).join(lines, "CellId", "inner")
+    aggs = [F.count(F.lit(1)).alias("n_cells")]
+    for n in names:
+        aggs += [F.percentile(F.col(n), F.lit(0.5)).alias(f"{n}_median"), F.avg(n).alias(f"{n}_mean")]
+    return j.groupBy(F.col("CellLineId").cast("int").alias("CellLineId")).agg(*aggs)

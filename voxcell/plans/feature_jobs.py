@@ -143,3 +143,11 @@ def cell_features(spark: SparkSession, root: str, cell_ceiling_adjustment: int =
     run = _run(spark, root, cell_ceiling_adjustment)
     cells = run.cells.select("CellId", "FOVId", "CellIndex").dropDuplicates(["CellId"])
     return cells.join(run.features, "CellId", "inner")
+
+
+def feature_summary_by_line(spark: SparkSession, root: str) -> DataFrame:
+    """Per cell line: median and mean nuclear and cell volume, sphericity and distal ratio."""
+    from voxcell.operators.summaries import features_by_line
+
+    run = _run(spark, root)
+    return features_by_line(run.features, run.manifest)
