@@ -203,3 +203,21 @@ def test_ome_tiff_round_trip_through_the_image_source(spark, scratch_dir):
     assert (m["size_c"], m["size_z"], m["size_y"], m["size_x"]) == (2, 3, 4, 5)
     assert m["channel_names"] == ["dna", "membrane"] and m["pixel_size_z"] == 0.4
     assert meta["broken.tiff"]["error"] is not None
+
+
+def test_sheet_step_writes_pictures_list_and_errors(spark, data_root, scratch_dir):
+    from voxcell.operators.validation import MissingDataError
+    from voxcell.plans.picture_jobs import write_diagnostic_sheets
+
+    out = f"{scratch_dir}/sheets-run"
+    with pytest.raises(MissingDataError):
+        write_diagnostic_sheets(spark, f"{data_root}/sf0.001", out, metadata=["NoSuchColumn"])
+    sheets = write_diagnostic_sheets(spark, f"{data_root}/sf0.001", out, metadata=["FOVId", "PlateId"],
+                                     max_cells=2)
+    listed = sheets.collect()
+    assert listed and {r["column_name"] for r in listed} == {"FOVId", "PlateId"}
+    for r in listed:
+        assert os.path.exists(r["DiagnosticSheetPath"])
+        assert max(1, r["n_cells"]) <= 2
+    error_files = [f for f in os.listdir(f"{out}/sheet_errors") if f.endswith(".json")]
+    assert all(os.path.getsize(f"{out}/sheet_errors/{f}") == 0 for f in error_files)

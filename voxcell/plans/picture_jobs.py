@@ -231,3 +231,23 @@ def export_standardized_stacks(spark: SparkSession, root: str, out_dir: str | No
     """Write every standardized FOV and every cell crop as an OME-TIFF file."""
     return _run(spark, root).export_stacks(out_dir or export_root(spark))
 
+
+
+def write_diagnostic_sheets(spark: SparkSession, root: str, out_dir: str, metadata=("FOVId",),
+                            max_cells: int = SH.DEFAULT_MAX_CELLS) -> DataFrame:
+    """The sheets step on its own: draw and write every sheet, its list and its errors.
+
+    A missing grouping column fails before any work. Writes
+    ``diagnostic_sheets/*.png``, the sheet list (``sheets``, Parquet) and the
+    failed sheets (``sheet_errors``, JSON lines) under ``out_dir``, and
+    returns the sheet list read back.
+    """
+    run = _run(spark, root, metadata=metadata, max_cells=max_cells)
+    SH.group_values(run.manifest, list(metadata))
+    written = run.export_sheets(out_dir)
+    written.write.mode("overwrite").parquet(f"{out_dir}/sheet_files")
+    files = spark.read.parquet(f"{out_dir}/sheet_files")
+    files.filter(F.col("error").isNotNull()).select("id", "error").write.mode("overwrite").json(
+        f"{out_dir}/sheet_errors")
+    SH.sheet_list(run.layout, out_dir).write.mode("overwrite").parquet(f"{out_dir}/sheets")
+    return spark.read.parquet(f"{out_dir}/sheets")
