@@ -48,13 +48,21 @@ LINE_FEATURES = ["dna_shape_volume", "cell_shape_volume", "dna_shape_sphericity"
 def features_by_line(features: DataFrame, manifest: DataFrame, names=LINE_FEATURES) -> DataFrame:
     """Per cell line: cells with features, and the median and mean of each feature.
 
-    Medians are exact (``percentile`` keeps a count per distinct value and
-    merges partial results, so a line holding most cells still aggregates
-    map-side); nulls are left out of each statistic.
+    Integer features (voxel counts) get the exact median: ``percentile``
+    keeps one count per distinct value, and voxel counts take few distinct
+    values. Continuous features get the median from a mergeable quantile
+    sketch (rank error at most ``n / 10000``), whose memory stays bounded
+    even for a line holding most cells. Nulls are left out of each
+    statistic.
     """
     lines = manifest.select("CellId", "CellLineId").dropDuplicates(["CellId"])
     j = features.select("CellId", *names).join(lines, "CellId", "inner")
+    types = dict(j.dtypes)
     aggs = [F.count(F.lit(1)).alias("n_cells")]
     for n in names:
-        aggs += [F.percentile(F.col(n), F.lit(0.5)).alias(f"{n}_median"), F.avg(n).alias(f"{n}_mean")]
+        if types[n] in ("int", "bigint", "smallint"):
+            median = F.percentile(F.col(n), F.lit(0.5))
+        else:
+            median = F.percentile_approx(F.col(n), F.lit(0.5), APPROX_ACCURACY)
+        aggs += [median.cast("double").alias(f"{n}_median"), F.avg(n).alias(f"{n}_mean")]
     return j.groupBy(F.col("CellLineId").cast("int").alias("CellLineId")).agg(*aggs)
