@@ -25,9 +25,13 @@ def blocks(text: bytes) -> list[bytes]:
     return [text[i:i + BLOCK] for i in range(0, len(text), BLOCK)]
 
 
-@F.arrow_udf("array<binary>")
-def blocks_column(texts: pa.Array) -> pa.Array:
-    return pa.array([blocks(t or b"") for t in texts.cast(pa.binary()).to_pylist()], pa.list_(pa.binary()))
+def blocks_column(text: Column) -> Column:
+    """The blocks of a text column as ``array<binary>``; none for null and empty texts."""
+    @F.arrow_udf("array<binary>")
+    def of(texts: pa.Array) -> pa.Array:
+        return pa.array([blocks(t or b"") for t in texts.cast(pa.binary()).to_pylist()], pa.list_(pa.binary()))
+
+    return of(text)
 
 
 @dataclass
@@ -81,7 +85,7 @@ def build_dictionaries(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id
         chosen = (labels.where(F.col("quality") == quality).select(id_col).dropna().distinct()
                   .orderBy(F.xxhash64(id_col), id_col).limit(max_documents))
         parts = (docs.select(id_col, text_col).join(F.broadcast(chosen), id_col)
-                 .select(id_col, F.posexplode(blocks_column(text_col)).alias("n", "block"))
+                 .select(id_col, F.posexplode(blocks_column(F.col(text_col))).alias("n", "block"))
                  .orderBy(F.xxhash64(id_col, "n"), "block").limit(max_blocks).select("block"))
         found[quality] = _dictionary([bytes(row.block) for row in parts.collect()], dictionary_bytes)
     return CompressionModel(found[1], found[0])

@@ -38,10 +38,14 @@ def _matrix(column: pa.Array, kind: type = np.float64) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(kind)
 
 
-@F.arrow_udf("array<tinyint>")
-def _rounded(vectors: pa.Array) -> pa.Array:
-    rows = [np.asarray(v, np.float64) for v in vectors.to_pylist()]
-    return pa.array([np.rint(v / np.abs(v).max() * 127).astype(np.int8) for v in rows], pa.list_(pa.int8()))
+def _rounded(vector: Column) -> Column:
+    """The vectors rounded to 8 bits per component."""
+    @F.arrow_udf("array<tinyint>")
+    def of(vectors: pa.Array) -> pa.Array:
+        rows = [np.asarray(v, np.float64) for v in vectors.to_pylist()]
+        return pa.array([np.rint(v / np.abs(v).max() * 127).astype(np.int8) for v in rows], pa.list_(pa.int8()))
+
+    return of(vector)
 
 
 def _planes(tables: int, bits: int) -> Callable[[Column], Column]:
@@ -136,9 +140,9 @@ def _round(points: DataFrame, lists: DataFrame, size: int) -> DataFrame:
 
 
 def _audit(points: DataFrame, lists: DataFrame, threshold: float, queries: int) -> tuple[int, int]:
-    """Links of some vectors by brute force, and how many of them the lists have.
+    """How many links some vectors have by brute force, and how many of them their lists miss.
 
-    The queries are the ``queries`` vectors with the lowest hash of their id; a list that is full of links counts
+    The queries are the ``queries`` vectors with the lowest hash of their id. A list that is full of links counts
     as complete, since its component is compared in full later.
     """
     asked = points.orderBy(F.xxhash64("id"), "id").limit(queries).select("id", "label", "code").toPandas()
@@ -148,18 +152,20 @@ def _audit(points: DataFrame, lists: DataFrame, threshold: float, queries: int)
         for batch in batches:
             labels, ids = np.array(batch["label"].to_pylist(), object), batch["id"].to_numpy()
             for label, (query, units) in groups.items():
-                at = np.flatnonzero(labels == label)
+                at, links = np.flatnonzero(labels == label), np.zeros(len(query), np.int64)
                 for part in np.array_split(at, len(at) // BLOCK_ROWS + 1) if len(at) else []:
                     hit = _unit(_matrix(batch["code"].take(pa.array(part)), np.float32)) @ units.T >= threshold
-                    row, asks = np.nonzero(hit & (ids[part][:, None] != query[None, :]))
-                    yield pa.RecordBatch.from_arrays([pa.array(query[asks]), pa.array(ids[part][row])], ["id", "other"])
+                    links += (hit & (ids[part][:, None] != query[None, :])).sum(axis=0)
+                yield pa.RecordBatch.from_arrays([pa.array(query[links > 0]), pa.array(links[links > 0])], ["id", "links"])
 
-    true = points.select("id", "label", "code").mapInArrow(search, "id bigint, other bigint") if groups else lists.limit(0)
-    known = lists.where(F.col("cosine") >= threshold)
-    full = known.groupBy("id").agg(F.count("*").alias("links")).join(
-        lists.groupBy("id").agg(F.count("*").alias("length")), "id").where("links = length")
-    missed = true.join(known, ["id", "other"], "left_anti").join(full, "id", "left_anti").count()
-    return true.count(), missed
+    if not groups:
+        return 0, 0
+    true = (points.select("id", "label", "code").mapInArrow(search, "id bigint, links bigint")
+            .groupBy("id").agg(F.sum("links").alias("true")))
+    known = lists.groupBy("id").agg(F.count("*").alias("length"), F.count_if(F.col("cosine") >= threshold).alias("known"))
+    missed = F.when(F.col("known") < F.col("length"), F.greatest(F.col("true") - F.col("known"), F.lit(0))).otherwise(0)
+    found = true.join(known, "id", "left").fillna(0).agg(F.sum("true"), F.sum(missed)).first()
+    return found[0] or 0, found[1] or 0
 
 
 def _exact_links(pairs: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
@@ -216,7 +222,7 @@ def link_embeddings(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "
     points = write_table(
         given.where("label is not null").groupBy("hash", "label", "vector")
         .agg(F.min("given").alias("id"), F.count("*").alias("copies")).where("id is not null")
-        .withColumn("code", _rounded("vector")), "points").rows
+        .withColumn("code", _rounded(F.col("vector"))), "points").rows
 
     lists = write_table(_best(_start(points, size, tables, bits).withColumn("new", F.lit(1)), size), "lists")
     total = points.count()

@@ -28,18 +28,21 @@ BUCKETS = 1024
 DIRECTIONS = np.random.default_rng(11).standard_normal((BUCKETS, DIMENSIONS))
 
 
-@F.arrow_udf("n_tokens bigint, vocabulary array<double>")
-def _words(texts: pa.Array) -> pa.Array:
+def _words(text: Column) -> Column:
     """The number of words of a text, and its share of words in each bucket projected onto ``DIRECTIONS``."""
-    counts, vectors = [], []
-    for text in texts.cast(pa.binary()).to_pylist():
-        words = (text or b"").lower().split()
-        buckets = np.bincount(np.fromiter(map(crc32, words), np.int64, len(words)) % BUCKETS, minlength=BUCKETS)
-        counts.append(len(words))
-        vectors.append(buckets @ DIRECTIONS / max(len(words), 1))
-    flat = pa.array(np.concatenate(vectors) if vectors else np.empty(0))
-    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(counts) + 1, dtype=np.int32) * DIMENSIONS), flat)
-    return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), lists], ["n_tokens", "vocabulary"])
+    @F.arrow_udf("n_tokens bigint, vocabulary array<double>")
+    def of(texts: pa.Array) -> pa.Array:
+        counts, vectors = [], []
+        for text in texts.cast(pa.binary()).to_pylist():
+            words = (text or b"").lower().split()
+            buckets = np.bincount(np.fromiter(map(crc32, words), np.int64, len(words)) % BUCKETS, minlength=BUCKETS)
+            counts.append(len(words))
+            vectors.append(buckets @ DIRECTIONS / max(len(words), 1))
+        flat = pa.array(np.concatenate(vectors) if vectors else np.empty(0))
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(counts) + 1, dtype=np.int32) * DIMENSIONS), flat)
+        return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), lists], ["n_tokens", "vocabulary"])
+
+    return of(text)
 
 
 def describe(docs: DataFrame, *keep: Column) -> DataFrame:
@@ -49,7 +52,7 @@ def describe(docs: DataFrame, *keep: Column) -> DataFrame:
     """
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / 2.0 ** 53
     return docs.select(*keep, F.col("source").cast("string").alias("source"), F.col("lang").cast("string").alias("lang"),
-                       draw.alias("draw"), _words("text").alias("words")).select("*", "words.*").drop("words")
+                       draw.alias("draw"), _words(F.col("text")).alias("words")).select("*", "words.*").drop("words")
 
 
 class Topics:

@@ -23,14 +23,16 @@ SPACES = " \t\n\v\f\r"
 CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals")
-#: What the forest sees: each measure as a share, so that long and short documents compare. The root
-#: spreads the small shares of symbols and capitals, where good and bad documents part.
-FEATURES = {
-    "word_length": F.col("word_chars") / F.greatest("n_words", F.lit(1)),
-    "symbols": F.sqrt(F.col("n_symbols") / F.greatest("word_chars", F.lit(1))),
-    "repeated_words": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
-    "capitals": F.sqrt(F.col("n_capitals") / F.greatest("word_chars", F.lit(1))),
-}
+
+
+def features() -> dict[str, Column]:
+    """What the forest sees: measures as shares, so that long and short documents compare.
+
+    The root spreads the small shares of symbols and capitals, where good and bad documents part.
+    """
+    words, chars = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
+    return {"word_length": F.col("word_chars") / words, "symbols": F.sqrt(F.col("n_symbols") / chars),
+            "repeated_words": F.col("n_repeat_words") / words, "capitals": F.sqrt(F.col("n_capitals") / chars)}
 
 
 def count_repeated(words: list[bytes], span: int = 3) -> int:
@@ -56,10 +58,14 @@ def measure(text: str | None) -> tuple[int, ...]:
             len(lines) - len(set(lines)), count_repeated(words), len(raw) - len(raw.translate(None, CAPITALS)))
 
 
-@F.arrow_udf(", ".join(f"{name} bigint" for name in MEASURES))
-def measure_column(texts: pa.Array) -> pa.Array:
-    found = np.array([measure(t.as_py()) for t in texts], np.int64).reshape(-1, len(MEASURES))
-    return pa.StructArray.from_arrays([pa.array(c) for c in found.T.copy()], list(MEASURES))
+def measure_column(text: Column) -> Column:
+    """The ``MEASURES`` of a text column as a struct; a null text has no words."""
+    @F.arrow_udf(", ".join(f"{name} bigint" for name in MEASURES))
+    def of(texts: pa.Array) -> pa.Array:
+        found = np.array([measure(t.as_py()) for t in texts], np.int64).reshape(-1, len(MEASURES))
+        return pa.StructArray.from_arrays([pa.array(c) for c in found.T.copy()], list(MEASURES))
+
+    return of(text)
 
 
 def base_failed() -> Column:
@@ -131,7 +137,7 @@ def anomaly_column(forest: IsolationForest) -> Column:
     def score(*columns: pa.Array) -> pa.Array:
         return pa.array(forest.scores(np.column_stack([c.to_numpy(zero_copy_only=False) for c in columns])))
 
-    return score(*FEATURES.values())
+    return score(*features().values())
 
 
 def learn_forest(measured: DataFrame, labels: DataFrame, id_col: str = "doc_id", max_rows: int = 20_000,
@@ -144,13 +150,13 @@ def learn_forest(measured: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     never so low that less than ``keep_good`` of the good ones stay. Without a good document there is no forest.
     """
     known = measured.join(labels.select(id_col, "quality").dropna().distinct(), id_col).where(~base_failed())
-    rows = known.select(id_col, "quality", *(c.alias(n) for n, c in FEATURES.items()))
+    names = list(features())
+    rows = known.select(id_col, "quality", *(c.alias(n) for n, c in features().items()))
     good = rows.where("quality = 1").orderBy(F.xxhash64(id_col), id_col).limit(max_rows).toPandas()
     if good.empty:
         return None
-    ends = rows.agg(*(f(n) for f in (F.min, F.max) for n in FEATURES)).first()
-    forest = IsolationForest.grow(good[list(FEATURES)].to_numpy(), np.array(ends[:len(FEATURES)]),
-                                  np.array(ends[len(FEATURES):]))
+    ends = rows.agg(*(f(n) for f in (F.min, F.max) for n in names)).first()
+    forest = IsolationForest.grow(good[names].to_numpy(), np.array(ends[:len(names)]), np.array(ends[len(names):]))
     bins = (known.select("quality", F.ceil(anomaly_column(forest) * 1000).alias("bin"))
             .groupBy("bin").agg(F.sum(F.col("quality")).alias("good"), F.sum(1 - F.col("quality")).alias("bad"))
             .orderBy("bin").toPandas())
@@ -167,8 +173,8 @@ def is_anomalous(forest: IsolationForest | None) -> Column:
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that pass the fixed rules and the forest. All columns stay; a null text fails."""
-    measured = docs.select(id_col, measure_column(text_col).alias("m")).select(id_col, "m.*")
+    measured = docs.select(id_col, measure_column(F.col(text_col)).alias("m")).select(id_col, "m.*")
     forest = learn_forest(measured, labels, id_col)
     row = F.struct(*docs.columns).alias("row")
-    return (docs.select(row, measure_column(text_col).alias("m")).select("row", "m.*")
+    return (docs.select(row, measure_column(F.col(text_col)).alias("m")).select("row", "m.*")
             .where(~base_failed() & ~is_anomalous(forest)).select("row.*"))

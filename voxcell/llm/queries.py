@@ -60,7 +60,7 @@ def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures and whether the fixed rules and the isolation forest keep it."""
     docs = read_table(spark, folder, "documents")
-    measured = write_table(docs.select("doc_id", quality_rules.measure_column("text").alias("m"))
+    measured = write_table(docs.select("doc_id", quality_rules.measure_column(F.col("text")).alias("m"))
                            .select("doc_id", "m.*"), "measures").rows
     forest = quality_rules.learn_forest(measured, read_table(spark, folder, "labels"))
     failed = quality_rules.base_failed()
