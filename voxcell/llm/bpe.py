@@ -23,6 +23,8 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from voxcell.llm.text_udf import text_udf
+
 #: How byte-level BPE splits a text into pieces; no token spans two of them.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Words whose ids a Python worker remembers. More are forgotten at once, which costs time only.
@@ -161,7 +163,7 @@ def read_model(path: str | None = None) -> str:
 
 def encode_column(text: Column, model: str) -> Column:
     """The token ids of a text column as ``array<int>``; a null or empty text has none."""
-    @F.arrow_udf("array<int>")
+    @text_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = vocabulary(model)
         for texts in batches:
@@ -174,7 +176,7 @@ def encode_column(text: Column, model: str) -> Column:
 
 def decode_column(ids: Column, model: str) -> Column:
     """The text of a column of token ids, special tokens included; null ids give an empty text."""
-    @F.arrow_udf("string")
+    @text_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = vocabulary(model)
         for rows in batches:

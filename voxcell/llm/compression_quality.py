@@ -17,6 +17,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voxcell.llm.text_udf import text_udf
+
 #: Bytes compressed at once. In short blocks the dictionary counts, not what the document itself repeats.
 BLOCK = 1024
 
@@ -27,7 +29,7 @@ def blocks(text: bytes) -> list[bytes]:
 
 def blocks_column(text: Column) -> Column:
     """The blocks of a text column as ``array<binary>``; none for null and empty texts."""
-    @F.arrow_udf("array<binary>")
+    @text_udf("array<binary>")
     def of(texts: pa.Array) -> pa.Array:
         return pa.array([blocks(t or b"") for t in texts.cast(pa.binary()).to_pylist()], pa.list_(pa.binary()))
 
@@ -45,7 +47,7 @@ class CompressionModel:
 
     def difference_column(self, text: Column) -> Column:
         """Bytes saved by the good dictionary over the bad one, per byte of text; 0 for null and empty texts."""
-        @F.arrow_udf("double")
+        @text_udf("double")
         def difference(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             good, bad = (zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(d), write_content_size=False,
                                                   write_dict_id=False).compress for d in (self.good, self.bad))
@@ -57,7 +59,7 @@ class CompressionModel:
 
     def score_column(self, difference: Column) -> Column:
         """The share of good documents among those of about this size difference."""
-        @F.arrow_udf("double")
+        @text_udf("double")
         def score(found: pa.Array) -> pa.Array:
             return pa.array(np.interp(found.to_numpy(), self.differences, self.shares))
 

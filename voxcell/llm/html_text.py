@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from voxcell.llm.text_udf import text_udf
+
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that begin and end a block of text; within a block, tags do not break the text.
 BLOCK = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption
@@ -200,7 +202,7 @@ def main_text(html: str | None) -> str:
 
 def main_text_column(html: Column) -> Column:
     """:func:`main_text` of a column; a null page has an empty text."""
-    @F.arrow_udf("string")
+    @text_udf("string")
     def extract(pages: pa.Array) -> pa.Array:
         return pa.array([main_text(p.as_py()) for p in pages], pa.string())
 

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voxcell.llm.text_udf import limit_batches, text_udf
+
 UNKNOWN = "und"
 PROFILE_SIZE = 300
 #: Stands for whatever separates words; no letter has this code point.
@@ -106,6 +108,7 @@ def learn_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
     N-grams are counted per task before they are shuffled, and only the ``size`` most
     frequent of each language reach the driver. Equally frequent ones rank by letter codes.
     """
+    limit_batches()
     counted = (docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")).dropna()
                .mapInArrow(_count_by_language, "lang string, gram bigint, n bigint")
                .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
@@ -127,7 +130,7 @@ def language_column(text: Column, profiles: LanguageProfiles) -> Column:
     or ``und`` if the text is null or has no letter. ``score`` is 1 for a perfect match of the profile and
     0 if no n-gram is in it.
     """
-    @F.arrow_udf("lang string, score double")
+    @text_udf("lang string, score double")
     def identify(texts: pa.Array) -> pa.Array:
         found = [profiles.nearest(t.as_py()) for t in texts]
         return pa.StructArray.from_arrays([pa.array([x[0] for x in found], pa.string()),

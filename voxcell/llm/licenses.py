@@ -15,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from voxcell.llm.license_templates import NOTICES, STATEMENTS
+from voxcell.llm.text_udf import text_udf
 
 #: Turns every ASCII byte but letters and digits into a blank; bytes of other characters belong to words.
 TO_BLANKS = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
@@ -118,7 +119,7 @@ def licenses_column(text: Column) -> Column:
     A passage has its ``label``, its first word ``start`` (from 0), the word after it ``end``, and whether it is a short
     ``statement``. A null or empty text has no word and no passage.
     """
-    @F.arrow_udf("n_words bigint, found array<struct<label: string, statement: boolean, start: bigint, end: bigint>>")
+    @text_udf("n_words bigint, found array<struct<label: string, statement: boolean, start: bigint, end: bigint>>")
     def scan(texts: pa.Array) -> pa.Array:
         rows = [find_licenses(t or b"") for t in texts.cast(pa.binary()).to_pylist()]
         return pa.StructArray.from_arrays([pa.array([n for n, _ in rows], pa.int64()),

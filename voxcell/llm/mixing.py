@@ -19,6 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voxcell.llm.text_udf import text_udf
 from voxcell.llm.worktables import WorkTable, write_table
 
 MARGINS = ("source", "lang", "topic")
@@ -30,7 +31,7 @@ DIRECTIONS = np.random.default_rng(11).standard_normal((BUCKETS, DIMENSIONS))
 
 def _words(text: Column) -> Column:
     """The number of words of a text, and its share of words in each bucket projected onto ``DIRECTIONS``."""
-    @F.arrow_udf("n_tokens bigint, vocabulary array<double>")
+    @text_udf("n_tokens bigint, vocabulary array<double>")
     def of(texts: pa.Array) -> pa.Array:
         counts, vectors = [], []
         for text in texts.cast(pa.binary()).to_pylist():

@@ -16,6 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from voxcell.llm.text_udf import text_udf
+from voxcell.llm.worktables import write_table
+
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
@@ -25,14 +28,15 @@ CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals")
 
 
-def features() -> dict[str, Column]:
-    """What the forest sees: measures as shares, so that long and short documents compare.
+def features(measures: np.ndarray) -> np.ndarray:
+    """What the forest sees of rows of ``MEASURES``: shares, so that long and short documents compare.
 
-    The root spreads the small shares of symbols and capitals, where good and bad documents part.
+    These are the length of words and the shares of symbols, repeated words and capitals. The root
+    spreads the small shares of symbols and capitals, where good and bad documents part.
     """
-    words, chars = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
-    return {"word_length": F.col("word_chars") / words, "symbols": F.sqrt(F.col("n_symbols") / chars),
-            "repeated_words": F.col("n_repeat_words") / words, "capitals": F.sqrt(F.col("n_capitals") / chars)}
+    n_words, word_chars, n_symbols, _, n_repeated, n_capitals = measures.T.astype(float)
+    words, chars = np.maximum(n_words, 1), np.maximum(word_chars, 1)
+    return np.column_stack([word_chars / words, np.sqrt(n_symbols / chars), n_repeated / words, np.sqrt(n_capitals / chars)])
 
 
 def count_repeated(words: list[bytes], span: int = 3) -> int:
@@ -58,12 +62,13 @@ def measure(text: str | None) -> tuple[int, ...]:
             len(lines) - len(set(lines)), count_repeated(words), len(raw) - len(raw.translate(None, CAPITALS)))
 
 
-def measure_column(text: Column) -> Column:
-    """The ``MEASURES`` of a text column as a struct; a null text has no words."""
-    @F.arrow_udf(", ".join(f"{name} bigint" for name in MEASURES))
+def measure_column(text: Column, forest: IsolationForest | None = None) -> Column:
+    """The ``MEASURES`` of a text column as a struct, with its ``anomaly`` if a forest is given; a null text has no words."""
+    @text_udf(", ".join([*(f"{name} bigint" for name in MEASURES), "anomaly double"]))
     def of(texts: pa.Array) -> pa.Array:
         found = np.array([measure(t.as_py()) for t in texts], np.int64).reshape(-1, len(MEASURES))
-        return pa.StructArray.from_arrays([pa.array(c) for c in found.T.copy()], list(MEASURES))
+        scores = forest.scores(features(found)) if forest else np.zeros(len(found))
+        return pa.StructArray.from_arrays([*map(pa.array, found.T.copy()), pa.array(scores)], [*MEASURES, "anomaly"])
 
     return of(text)
 
@@ -135,9 +140,9 @@ def anomaly_column(forest: IsolationForest) -> Column:
     """Anomaly scores, from the columns named in ``MEASURES``."""
     @F.arrow_udf("double")
     def score(*columns: pa.Array) -> pa.Array:
-        return pa.array(forest.scores(np.column_stack([c.to_numpy(zero_copy_only=False) for c in columns])))
+        return pa.array(forest.scores(features(np.column_stack([c.to_numpy(zero_copy_only=False) for c in columns]))))
 
-    return score(*features().values())
+    return score(*map(F.col, MEASURES))
 
 
 def learn_forest(measured: DataFrame, labels: DataFrame, id_col: str = "doc_id", max_rows: int = 20_000,
@@ -145,18 +150,18 @@ def learn_forest(measured: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     """A forest grown on labelled documents that pass the fixed rules, with its limit.
 
     ``measured`` has ``id_col`` and the ``MEASURES``; ``labels`` has ``id_col`` and ``quality`` (1 good, 0 bad). Trees
-    grow on at most ``max_rows`` good documents, those with the lowest hash of their id. The limit is
-    taken from all labelled documents: where good ones kept and bad ones found are the largest shares together, but
-    never so low that less than ``keep_good`` of the good ones stay. Without a good document there is no forest.
+    grow on at most ``max_rows`` good documents, and as many bad ones widen the range of splits: those with the lowest
+    hash of their id. The limit is taken from all labelled documents: where good ones kept and bad ones found are the
+    largest shares together, but never so low that less than ``keep_good`` of the good ones stay. Without a good
+    document there is no forest.
     """
     known = measured.join(labels.select(id_col, "quality").dropna().distinct(), id_col).where(~base_failed())
-    names = list(features())
-    rows = known.select(id_col, "quality", *(c.alias(n) for n, c in features().items()))
-    good = rows.where("quality = 1").orderBy(F.xxhash64(id_col), id_col).limit(max_rows).toPandas()
-    if good.empty:
+    good, bad = (features(known.where(F.col("quality") == quality).orderBy(F.xxhash64(id_col), id_col).limit(max_rows)
+                          .select(*MEASURES).toPandas().to_numpy()) for quality in (1, 0))
+    if not len(good):
         return None
-    ends = rows.agg(*(f(n) for f in (F.min, F.max) for n in names)).first()
-    forest = IsolationForest.grow(good[names].to_numpy(), np.array(ends[:len(names)]), np.array(ends[len(names):]))
+    both = np.concatenate([good, bad])
+    forest = IsolationForest.grow(good, both.min(axis=0), both.max(axis=0))
     bins = (known.select("quality", F.ceil(anomaly_column(forest) * 1000).alias("bin"))
             .groupBy("bin").agg(F.sum(F.col("quality")).alias("good"), F.sum(1 - F.col("quality")).alias("bad"))
             .orderBy("bin").toPandas())
@@ -167,14 +172,11 @@ def learn_forest(measured: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     return forest
 
 
-def is_anomalous(forest: IsolationForest | None) -> Column:
-    return F.lit(False) if forest is None else anomaly_column(forest) > forest.limit
-
-
 def keep_good_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that pass the fixed rules and the forest. All columns stay; a null text fails."""
-    measured = docs.select(id_col, measure_column(F.col(text_col)).alias("m")).select(id_col, "m.*")
-    forest = learn_forest(measured, labels, id_col)
-    row = F.struct(*docs.columns).alias("row")
-    return (docs.select(row, measure_column(F.col(text_col)).alias("m")).select("row", "m.*")
-            .where(~base_failed() & ~is_anomalous(forest)).select("row.*"))
+    measured = write_table(docs.select(id_col, measure_column(F.col(text_col)).alias("m")).select(id_col, "m.*"), "measures")
+    forest = learn_forest(measured.rows, labels, id_col)
+    measured.drop()
+    return (docs.select(F.struct(*docs.columns).alias("row"), measure_column(F.col(text_col), forest).alias("m"))
+            .select("row", "m.*").where(~base_failed() & (F.col("anomaly") <= (forest.limit if forest else 1.0)))
+            .select("row.*"))

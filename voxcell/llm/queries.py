@@ -64,8 +64,9 @@ def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
                            .select("doc_id", "m.*"), "measures").rows
     forest = quality_rules.learn_forest(measured, read_table(spark, folder, "labels"))
     failed = quality_rules.base_failed()
+    anomalous = quality_rules.anomaly_column(forest) > forest.limit if forest else F.lit(False)
     return measured.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                           failed.alias("base_failed"), (~failed & ~quality_rules.is_anomalous(forest)).alias("kept"))
+                           failed.alias("base_failed"), (~failed & ~anomalous).alias("kept"))
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:

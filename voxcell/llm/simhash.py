@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxcell.llm.components import connected_components
+from voxcell.llm.text_udf import text_udf
 from voxcell.llm.worktables import write_table
 
 HASH_SEED = 42
@@ -51,7 +52,7 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 def fingerprint_column(text, shingle_words: int = 3):
     """The fingerprint of a text column as a bigint (the same 64 bits, read as signed)."""
-    @F.arrow_udf("bigint")
+    @text_udf("bigint")
     def of(texts: pa.Array) -> pa.Array:
         found = np.array([fingerprint(t or b"", shingle_words) for t in texts.cast(pa.binary()).to_pylist()],
                          np.uint64)
