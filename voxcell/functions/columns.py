@@ -47,12 +47,12 @@ def sheet_path(column_name, value, page, out_dir: str | None = None) -> Column:
 
 
 def tile_caption(cell_id, feature: str | None = None, value=None) -> Column:
-    """Caption of one tile: ``CellID: <id>``, plus a feature value if given."""
+    """Caption of one tile: ``CellID: <id>``, plus a feature value if given; a null value reads ``None``."""
     base = F.concat(F.lit("CellID: "), id_text(cell_id))
     if feature is None:
         return base
     return F.concat(F.lit("CellId: "), id_text(cell_id), F.lit(f", \n {feature}: "),
-                    value.cast("string"))
+                    F.coalesce(value.cast("string"), F.lit("None")))
 
 
 def to_uint8(v: Column) -> Column:

@@ -224,7 +224,8 @@ def resolve_pixel_sizes(fovs: DataFrame, image_files: DataFrame, current=DEFAULT
 
     ``current=None`` takes the sizes from the raw image's metadata. The scale
     of an axis is current / desired on that same axis, and the output length
-    is ``max(1, round-half-even(size * scale))``.
+    is ``max(1, round-half-even(size * scale))``. An axis without a current size has
+    a null scale and a null output length.
     """
     raw = image_files.select(F.col("path").alias("SourceReadPath"), "size_z", "size_y", "size_x",
                              "pixel_size_x", "pixel_size_y", "pixel_size_z")
@@ -235,8 +236,9 @@ def resolve_pixel_sizes(fovs: DataFrame, image_files: DataFrame, current=DEFAULT
     cols = [F.col("FOVId")]
     cols += [cur[a].cast("double").alias(f"current_{a}") for a in "xyz"]
     cols += [(cur[a] / des[a]).alias(f"scale_{a}") for a in "xyz"]
-    cols += [F.greatest(F.lit(1), F.bround(F.col(f"size_{a}") * (cur[a] / des[a]), 0)).cast("int")
-             .alias(f"out_{a}") for a in "zyx"]
+    # greatest() skips nulls, so an unknown size needs its own case
+    cols += [F.when(cur[a].isNotNull(), F.greatest(F.lit(1), F.bround(F.col(f"size_{a}") * (cur[a] / des[a]), 0)))
+             .cast("int").alias(f"out_{a}") for a in "zyx"]
     cols += [F.col(f"size_{a}") for a in "zyx"]
     return j.select(*cols)
 

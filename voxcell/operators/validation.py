@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voxcell.operators.manifest import CELL_COLUMNS
+from voxcell.sources.tables import ORDER_FILE, ORDER_ROW
 
 # The input columns every manifest must carry, in documentation order.
 REQUIRED_FIELDS = [
@@ -55,7 +56,8 @@ def constant_column_violations(df: DataFrame, key: str = "FOVId",
     the table is unpivoted, so one aggregation covers every column; distinct
     values are found map-side before the shuffle.
     """
-    columns = [c for c in df.columns if c != key and c not in ignore and not c.startswith("_")]
+    columns = [c for c in df.columns if c != key and c not in ignore
+               and c not in (ORDER_FILE, ORDER_ROW)]
     if not columns:
         schema = T.StructType([T.StructField(key, df.schema[key].dataType),
                                T.StructField("column_name", T.StringType()),
@@ -72,9 +74,11 @@ def constant_column_violations(df: DataFrame, key: str = "FOVId",
 
 def check_constant_per_key(df: DataFrame, key: str = "FOVId", ignore=tuple(CELL_COLUMNS)):
     """Raise ``ValueError`` when any column varies within a key."""
-    bad = constant_column_violations(df, key, ignore).orderBy(key, "column_name").limit(5).collect()
-    if bad:
-        listed = ", ".join(f"{r['column_name']} in {key}={r[key]}" for r in bad)
+    bad = constant_column_violations(df, key, ignore)
+    by_column = bad.groupBy("column_name").agg(F.count("*").alias("n"), F.min(key).alias("first")) \
+        .orderBy("column_name").collect()  # at most one row per column of the table
+    if by_column:
+        listed = ", ".join(f"{r['column_name']} in {r['n']} (first {r['first']})" for r in by_column)
         raise ValueError(f"columns vary within a {key}: {listed}")
     return df
 

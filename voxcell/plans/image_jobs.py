@@ -131,7 +131,7 @@ def ceiling_start(spark: SparkSession, root: str) -> DataFrame:
     return C.ceiling_start(ImageRun(spark, root).cell_voxels)
 
 
-def raise_ceiling(spark: SparkSession, root: str, k: int = 7) -> DataFrame:
+def raise_ceiling(spark: SparkSession, root: str, k: int = 0) -> DataFrame:
     return ImageRun(spark, root).raised(k)
 
 

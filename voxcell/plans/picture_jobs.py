@@ -21,7 +21,7 @@ from voxcell.operators import render as RD
 from voxcell.operators import sheets as SH
 from voxcell.plans.feature_jobs import FeatureRun
 from voxcell.plans.standardize_jobs import CHANNELS
-from voxcell.session import configured_checkpoint_root
+from voxcell.session import checkpoint_root
 from voxcell.sources import exports as X
 
 RESULT_SCHEMA = T.StructType([
@@ -31,8 +31,8 @@ RESULT_SCHEMA = T.StructType([
 
 
 def export_root(spark: SparkSession) -> str:
-    """A fresh output folder under the cluster's shared checkpoint or warehouse folder."""
-    base = configured_checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    """A fresh output folder under the folder named by ``spark.checkpoint.dir``, which must be set."""
+    base = checkpoint_root(spark)
     base = base[len("file:"):] if base.startswith("file:") and not base.startswith("file://") else base
     return f"{base.rstrip('/')}/voxcell-exports/{uuid.uuid4().hex}"
 

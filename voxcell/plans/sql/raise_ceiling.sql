@@ -1 +1 @@
-SELECT CellId, z, y, x, added FROM raised_7
+SELECT CellId, z, y, x, FALSE AS added FROM cell_voxels WHERE in_membrane
