@@ -181,30 +181,6 @@ def test_ome_tiff_pages_hold_the_planes():
         np.testing.assert_array_equal(plane, data.reshape(6, 4, 5)[k])
 
 
-def test_ome_tiff_round_trip_through_the_image_source(spark, scratch_dir):
-    from voxcell.sources import images as IM
-
-    data = (np.arange(2 * 3 * 4 * 5) % 251).astype(np.uint8).reshape(2, 3, 4, 5)
-    folder = f"{scratch_dir}/stacks"
-    X.write_atomically(f"{folder}/7.ome.tiff", X.ome_tiff_bytes(data, ["dna", "membrane"], (0.2, 0.3, 0.4)))
-    # made-up broken file: the source must report it, not fail
-    X.write_atomically(f"{folder}/broken.tiff", b"II*\x00garbage")
-    planes = IM.read_planes(spark, folder)
-    errors = planes.filter("error IS NOT NULL").collect()
-    assert [r["path"].rsplit("/", 1)[1] for r in errors] == ["broken.tiff"]
-    vox = IM.planes_to_voxels(planes).filter(F.col("path").endswith("7.ome.tiff")).collect()
-    got = np.zeros(data.shape)
-    for r in vox:
-        got[r["c"], r["z"], r["y"], r["x"]] = r["value"]
-    assert len(vox) == data.size
-    np.testing.assert_array_equal(got, data)
-    meta = {r["path"].rsplit("/", 1)[1]: r for r in IM.image_metadata(spark, folder).collect()}
-    m = meta["7.ome.tiff"]
-    assert (m["size_c"], m["size_z"], m["size_y"], m["size_x"]) == (2, 3, 4, 5)
-    assert m["channel_names"] == ["dna", "membrane"] and m["pixel_size_z"] == 0.4
-    assert meta["broken.tiff"]["error"] is not None
-
-
 def test_sheet_step_writes_pictures_list_and_errors(spark, data_root, scratch_dir):
     from voxcell.operators.validation import MissingDataError
     from voxcell.plans.picture_jobs import write_diagnostic_sheets

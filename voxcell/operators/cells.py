@@ -229,3 +229,18 @@ def label_consistency(fovs: DataFrame, manifest: DataFrame, image_files: DataFra
     out = fovs.select("FOVId").join(per, "FOVId", "left")
     return out.select("FOVId", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                  for c in ("n_listed", "n_present", "n_listed_absent", "n_unlisted")])
+
+
+def cut_off_cells(cell_voxels: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Cells whose membrane mask touches the edge of its image, with the voxels on each kind of edge.
+
+    ``sizes`` gives size_z, size_y and size_x per CellId. Returns (CellId, n_side, n_top, n_bottom, volume).
+    """
+    def edge(a):
+        return (F.col(a) == 0) | (F.col(a) == F.col(f"size_{a}") - 1)
+
+    per = cell_voxels.filter("in_membrane").join(sizes, "CellId").groupBy("CellId").agg(
+        F.count_if(edge("y") | edge("x")).alias("n_side"),
+        F.count_if(F.col("z") == F.col("size_z") - 1).alias("n_top"),
+        F.count_if(F.col("z") == 0).alias("n_bottom"), F.count(F.lit(1)).alias("volume"))
+    return per.filter((F.col("n_side") > 0) | (F.col("n_top") > 0) | (F.col("n_bottom") > 0))

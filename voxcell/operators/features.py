@@ -80,19 +80,22 @@ def intensity_shape_features(registered: DataFrame, prefix: str, channel: str, m
 def squared_distance_to(zero: np.ndarray) -> np.ndarray:
     """Exact squared Euclidean distance of every voxel to the nearest ``zero`` voxel.
 
-    Separable: a 1D min-plus transform ``d[i] = min_j f[j] + (i - j)^2`` along
-    each axis in turn. Each 1D pass is evaluated for all lines at once.
+    Separable: along each axis in turn, every voxel takes the smallest value of its line plus the squared
+    offset to it. Whole volumes are compared one offset at a time, so memory stays at a few volumes, and the
+    offsets end once their square alone exceeds every distance left.
     """
-    big = float(sum(s * s for s in zero.shape) + 1)
-    d = np.where(zero, 0.0, big)
+    far = sum(s * s for s in zero.shape) + 1
+    d = np.where(zero, 0, far).astype(np.int64)
     for axis in range(d.ndim):
-        a = np.moveaxis(d, axis, -1)
-        n = a.shape[-1]
-        idx = np.arange(n, dtype=np.float64)
-        penalty = (idx[:, None] - idx[None, :]) ** 2
-        a = np.min(a[..., None, :] + penalty, axis=-1)
-        d = np.moveaxis(a, -1, axis)
-    return np.where(d >= big, np.inf, d)
+        lines = np.moveaxis(d, axis, 0)
+        best = lines.copy()
+        for offset in range(1, len(lines)):
+            if offset * offset >= best.max():
+                break
+            np.minimum(best[offset:], lines[:-offset] + offset * offset, out=best[offset:])
+            np.minimum(best[:-offset], lines[offset:] + offset * offset, out=best[:-offset])
+        d = np.moveaxis(best, 0, axis)
+    return np.where(d >= far, np.inf, d)
 
 
 LOCALIZATION_FIELDS = [
@@ -101,6 +104,7 @@ LOCALIZATION_FIELDS = [
     ("struct_enhanced_mean_nucleus", T.DoubleType()),
     ("struct_enhanced_mean_cyto", T.DoubleType()),
     ("struct_cyto_distal_fraction", T.DoubleType()),
+    ("error", T.StringType()),
 ]
 
 
@@ -146,13 +150,24 @@ def localization_kernel(pdf: pd.DataFrame) -> pd.DataFrame:
                           "struct_cyto_distal_fraction": fraction}])
 
 
+def localize_or_report(pdf: pd.DataFrame) -> pd.DataFrame:
+    """:func:`localization_kernel`, or a row with the ``error`` of a cell that can't be measured."""
+    try:
+        row = localization_kernel(pdf)
+        error = None
+    except Exception as exc:  # one bad cell must not stop the others
+        row = pd.DataFrame({"CellId": pdf["CellId"].iloc[:1].to_numpy()})
+        error = f"{type(exc).__name__}: {exc}"
+    return row.reindex(columns=["CellId"] + [n for n, _ in LOCALIZATION_FIELDS]).assign(error=error)
+
+
 def structure_localization(registered: DataFrame) -> DataFrame:
-    """Localization features of every aligned cell (see module notes)."""
+    """Localization features of every aligned cell (see module notes), or the ``error`` that prevented them."""
     schema = T.StructType([T.StructField("CellId", registered.schema["CellId"].dataType)]
                           + [T.StructField(n, t) for n, t in LOCALIZATION_FIELDS])
     cols = ["CellId", "z", "y", "x", "in_nucleus", "in_membrane", "structure",
             "size_z", "size_y", "size_x"]
-    return registered.select(*cols).groupBy("CellId").applyInPandas(localization_kernel, schema)
+    return registered.select(*cols).groupBy("CellId").applyInPandas(localize_or_report, schema)
 
 
 def merge_features(*frames: DataFrame, key: str = "CellId") -> DataFrame:

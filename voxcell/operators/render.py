@@ -29,6 +29,8 @@ from voxcell.operators.images import ROLES
 from voxcell.operators.summaries import APPROX_ACCURACY
 
 AXES = "zyx"
+# Side, in voxels, of the square tiles by which voxels meet the cells near them.
+TILE = 32
 PROJECTION_METHODS = ("max", "mean", "sum")
 # Masked channels drawn in pictures and the mask each one is multiplied by.
 PICTURE_CHANNELS = {"dna": "nucleus_segmentation", "membrane": "membrane_segmentation",
@@ -75,9 +77,9 @@ def crop_cells(standardized: DataFrame, cells: DataFrame, pose: DataFrame,
 
     Voxels of neighbouring cells stay in the crop. The masks are the cell's
     own nucleus and membrane labels as 0/1 values, interpolated like the
-    intensities and not re-binarized. Each FOV voxel is considered only for
-    the cells of its FOV whose box could reach it (a rotation-free distance
-    bound), then scattered into the box. ``membrane_mask`` (CellId, z, y, x),
+    intensities and not re-binarized. Voxels meet cells by field and tile: a
+    cell names the tiles that its box could reach at any rotation, so a voxel
+    is paired only with cells near it, then scattered into the box. ``membrane_mask`` (CellId, z, y, x),
     when given, replaces each cell's membrane label test, for example by a
     mask whose ceiling was raised. Returns
     (CellId, z, y, x, nucleus_segmentation, membrane_segmentation, *intensities)
@@ -86,8 +88,13 @@ def crop_cells(standardized: DataFrame, cells: DataFrame, pose: DataFrame,
     b = box.select(*[F.col(a).alias(f"box_{a}") for a in AXES])
     c = (cells.select("CellId", "FOVId", "CellIndex").dropDuplicates(["CellId"])
          .join(pose.select("CellId", "oz", "oy", "ox"), "CellId", "inner").crossJoin(F.broadcast(b)))
-    j = standardized.join(c, "FOVId", "inner")
     half_plane = F.greatest(F.col("box_y"), F.col("box_x")) / 2 + A.REACH
+    for a in "yx":
+        reach = F.lit(A.REACH) * half_plane
+        c = c.withColumn(f"_tile_{a}", F.explode(F.sequence(
+            F.floor((F.col(f"o{a}") - reach) / TILE).cast("int"), F.floor((F.col(f"o{a}") + reach) / TILE).cast("int"))))
+    tiled = standardized.withColumns({f"_tile_{a}": F.floor(F.col(a) / TILE).cast("int") for a in "yx"})
+    j = tiled.join(c, ["FOVId", "_tile_y", "_tile_x"], "inner")
     near = ((F.abs(F.col("z") - F.col("oz")) <= F.col("box_z") / 2 + 1)
             & ((F.col("y") - F.col("oy")) * (F.col("y") - F.col("oy"))
                + (F.col("x") - F.col("ox")) * (F.col("x") - F.col("ox")) <= 2 * half_plane * half_plane))

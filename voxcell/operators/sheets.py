@@ -59,6 +59,20 @@ def sheet_list(layout: DataFrame, out_dir: str | None = None) -> DataFrame:
                           sheet_path(F.col("column_name"), F.col("value"), F.col("page"), out_dir))
 
 
+def feature_captions(layout: DataFrame, features: DataFrame, feature: str, fig_width: int | None = None,
+                     fig_height: int | None = None) -> DataFrame:
+    """Each tile's caption with the cell's ``feature``, and its sheet's size in inches.
+
+    A sheet is 7 inches wide per grid column and 5 high per grid row unless a size is given. A cell without
+    the feature reads ``None``.
+    """
+    width = 7 * F.col("n_cols") if fig_width is None else F.lit(fig_width)
+    height = 5 * F.col("n_rows") if fig_height is None else F.lit(fig_height)
+    return layout.join(captions(layout, features, feature), "CellId").select(
+        "column_name", "value", "CellId", "page", "caption", width.cast("int").alias("fig_width"),
+        height.cast("int").alias("fig_height"))
+
+
 def sheet_sizes(layout: DataFrame) -> DataFrame:
     """Tiles per sheet: the largest slot plus one."""
     return layout.groupBy("column_name", "value", "page").agg((F.max("slot") + 1).alias("n_tiles"))

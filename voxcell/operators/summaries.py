@@ -66,3 +66,21 @@ def features_by_line(features: DataFrame, manifest: DataFrame, names=LINE_FEATUR
             median = F.percentile_approx(F.col(n), F.lit(0.5), APPROX_ACCURACY)
         aggs += [median.cast("double").alias(f"{n}_median"), F.avg(n).alias(f"{n}_mean")]
     return j.groupBy(F.col("CellLineId").cast("int").alias("CellLineId")).agg(*aggs)
+
+
+def average_cells(registered: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The average aligned cell of each cell line, voxel by voxel.
+
+    Every cell weighs the same; a cell without a voxel at an offset counts as outside both masks and dark
+    there. Returns (CellLineId, z, y, x, n_cells, nucleus_share, membrane_share, structure_mean).
+    """
+    lines = manifest.select("CellId", F.col("CellLineId").cast("int").alias("CellLineId"))
+    cells = registered.select("CellId").distinct().join(lines, "CellId").groupBy("CellLineId").agg(
+        F.count(F.lit(1)).alias("n_cells"))
+    sums = registered.join(lines, "CellId").groupBy("CellLineId", "z", "y", "x").agg(
+        F.sum(F.col("in_nucleus").cast("int")).alias("_nucleus"),
+        F.sum(F.col("in_membrane").cast("int")).alias("_membrane"), F.sum("structure").alias("_structure"))
+    return sums.join(cells, "CellLineId").select(
+        "CellLineId", "z", "y", "x", "n_cells", (F.col("_nucleus") / F.col("n_cells")).alias("nucleus_share"),
+        (F.col("_membrane") / F.col("n_cells")).alias("membrane_share"),
+        (F.col("_structure") / F.col("n_cells")).alias("structure_mean"))

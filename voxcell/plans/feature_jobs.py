@@ -17,6 +17,7 @@ from voxcell.operators import align as A
 from voxcell.operators import cells as C
 from voxcell.operators import features as FT
 from voxcell.operators.images import DEFAULT_CURRENT, DEFAULT_DESIRED, ROLES
+from voxcell.operators.summaries import average_cells, features_by_line
 from voxcell.plans.standardize_jobs import StandardizeRun
 
 
@@ -86,14 +87,29 @@ class FeatureRun(StandardizeRun):
     def membrane_features(self) -> DataFrame:
         return FT.intensity_shape_features(self.registered, "cell_", "membrane", "in_membrane")
 
+    @cached_property
+    def localization(self) -> DataFrame:
+        """Localization features per cell, with the ``error`` of cells that can't be measured."""
+        return self._keep(FT.structure_localization(self.registered), "localization")
+
     @property
     def structure_localization(self) -> DataFrame:
-        return FT.structure_localization(self.registered)
+        return self.localization.filter(F.col("error").isNull()).drop("error")
+
+    @property
+    def feature_errors(self) -> DataFrame:
+        """(CellId, reason) of processable cells in standardized fields that get no feature record."""
+        failed = self.localization.filter(F.col("error").isNotNull()).select("CellId", F.col("error").alias("reason"))
+        lost = (self.cells.join(self.sizes.select("FOVId"), "FOVId", "left_semi")
+                .join(self.localization.select("CellId"), "CellId", "left_anti")
+                .select("CellId", F.lit("no_mask_after_resampling").alias("reason")))
+        return failed.unionByName(lost)
 
     @cached_property
     def features(self) -> DataFrame:
         """One feature record per aligned cell: registration, structure, nucleus, membrane."""
-        merged = FT.merge_features(self.registration_features, self.structure_localization,
+        measured = self.registration_features.join(self.structure_localization.select("CellId"), "CellId", "left_semi")
+        merged = FT.merge_features(measured, self.structure_localization,
                                    self.nucleus_features, self.membrane_features)
         return self._keep(merged, "features")
 
@@ -145,9 +161,13 @@ def cell_features(spark: SparkSession, root: str, cell_ceiling_adjustment: int =
     return cells.join(run.features, "CellId", "inner")
 
 
+def average_cell_by_line(spark: SparkSession, root: str) -> DataFrame:
+    """Per cell line and aligned offset: the share of cells in each mask there and their mean structure signal."""
+    run = _run(spark, root)
+    return average_cells(run.registered, run.manifest)
+
+
 def feature_summary_by_line(spark: SparkSession, root: str) -> DataFrame:
     """Per cell line: median and mean nuclear and cell volume, sphericity and distal ratio."""
-    from voxcell.operators.summaries import features_by_line
-
     run = _run(spark, root)
     return features_by_line(run.features, run.manifest)

@@ -52,16 +52,17 @@ class ImageRun(Run):
                           "cell_voxels")
 
     @property
-    def membrane_heights(self) -> DataFrame:
-        """(CellId, size_z) of each processable cell's membrane label image."""
-        files = self.image_files.select(F.col("path").alias("MembraneSegmentationReadPath"), "size_z")
+    def membrane_sizes(self) -> DataFrame:
+        """(CellId, size_z, size_y, size_x) of each processable cell's membrane label image."""
+        sizes = ["size_z", "size_y", "size_x"]
+        files = self.image_files.select(F.col("path").alias("MembraneSegmentationReadPath"), *sizes)
         return (self.cells.select("CellId", "MembraneSegmentationReadPath")
                 .join(files, "MembraneSegmentationReadPath", "inner")
-                .select("CellId", "size_z").dropDuplicates(["CellId"]))
+                .select("CellId", *sizes).dropDuplicates(["CellId"]))
 
     def raised(self, k: int) -> DataFrame:
         vox = self.cell_voxels
-        return C.raise_ceiling(vox, C.ceiling_start(vox), self.membrane_heights, k)
+        return C.raise_ceiling(vox, C.ceiling_start(vox), self.membrane_sizes.select("CellId", "size_z"), k)
 
     @property
     def masked(self) -> DataFrame:
@@ -144,6 +145,12 @@ def ceiling_overlaps(spark: SparkSession, root: str, k: int = 7) -> DataFrame:
     return C.ceiling_overlaps(run.raised(k), run.cells)
 
 
+def cut_off_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Cells cut off by the edge of their field, whose size and shape can't be trusted."""
+    run = ImageRun(spark, root)
+    return C.cut_off_cells(run.cell_voxels, run.membrane_sizes)
+
+
 def cell_shape_unaligned(spark: SparkSession, root: str) -> DataFrame:
     return C.shape_unaligned(ImageRun(spark, root).cell_voxels)
 

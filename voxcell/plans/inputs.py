@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voxcell.operators.validation import (constant_column_violations, quarantine_reasons,
                                          split_status)
 from voxcell.plans.prepare import fov_manifest, prepare_manifest
-from voxcell.session import materialize_if_configured
+from voxcell.session import keep_table, materialize_if_configured
 from voxcell.sources import tables as S
 
 
@@ -35,14 +35,20 @@ class Run:
     """The input tables of one folder and the cell-level tables derived from them."""
 
     def __init__(self, spark: SparkSession, root: str, sample: float = 1.0, seed: int = 0,
-                 keep: bool = True):
+                 keep: bool = True, store: str | None = None):
         # Intermediate tables are written only where the cluster names a
         # shared checkpoint folder; otherwise plans stay lazy.
         self.spark, self.root, self.sample, self.seed = spark, root, sample, seed
-        self.keep = keep
+        self.keep, self.store = keep, store
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
-        """Write a large intermediate table once (see module notes)."""
+        """Write a large intermediate table once (see module notes).
+
+        With ``store``, a folder that belongs to one set of inputs and parameters, a table that an earlier run
+        completed there is read instead.
+        """
+        if self.store:
+            return keep_table(df, self.store, name)
         return materialize_if_configured(df, name) if self.keep else df
 
     def _small(self, df: DataFrame) -> DataFrame:

@@ -133,39 +133,62 @@ class PictureRun(FeatureRun):
         cols = ["file", "row", "col", "r", "g", "b", "height", "width", "captions"]
         return rows.select(*cols).groupBy("file").applyInPandas(write, RESULT_SCHEMA)
 
-    def export_stacks(self, out_dir: str) -> DataFrame:
-        """Write each standardized FOV (float32) and each cell crop (8-bit) as OME-TIFF."""
-        sizes = self.desired
-        fov_folder, cell_folder = ARTIFACTS["standardized_fov"][0], ARTIFACTS["cell_image_3d"][0]
-
-        def writer(kind, folder, dtype):
-            def write(pdf: pd.DataFrame) -> pd.DataFrame:
-                ident = pdf["id"].iloc[0]
-                path = f"{out_dir}/{folder}/{ident}.ome.tiff"
-                try:
-                    shape = tuple(int(pdf[f"n_{a}"].iloc[0]) for a in "zyx")
-                    data = np.zeros((len(CHANNELS),) + shape, dtype=dtype)
-                    z, y, x = pdf["z"].to_numpy(), pdf["y"].to_numpy(), pdf["x"].to_numpy()
-                    for c, ch in enumerate(CHANNELS):
-                        data[c, z, y, x] = pdf[ch].to_numpy().astype(dtype)
-                    n = X.write_atomically(path, X.ome_tiff_bytes(data, CHANNELS, sizes))
-                    return pd.DataFrame([{"kind": kind, "id": ident, "path": path, "n_bytes": n, "error": None}])
-                except Exception as exc:  # a failed volume becomes an error row
-                    return pd.DataFrame([{"kind": kind, "id": ident, "path": None, "n_bytes": None,
-                                          "error": f"{type(exc).__name__}: {exc}"}])
-            return write
-
-        fov = self.standardized.join(self.sizes.select("FOVId", *[F.col(f"out_{a}").alias(f"n_{a}") for a in "zyx"]),
-                                     "FOVId").withColumn("id", id_text("FOVId"))
-        fov_cols = ["id", "z", "y", "x", *CHANNELS, "n_z", "n_y", "n_x"]
-        fovs = fov.select(*fov_cols).groupBy("id").applyInPandas(
-            writer("standardized_fov", fov_folder, np.float32), RESULT_SCHEMA)
+    def export_fields(self, out_dir: str) -> DataFrame:
+        """Write each standardized FOV as a float OME-TIFF; one result row per file."""
+        size = self.sizes.select("FOVId", *[F.col(f"out_{a}").alias(f"n_{a}") for a in "zyx"])
+        rows = self.standardized.join(size, "FOVId").withColumn("id", id_text("FOVId"))
+        return write_stacks(rows, "standardized_fov", out_dir, np.float32, self.desired)
+
+    def export_crops(self, out_dir: str) -> DataFrame:
+        """Write each cell crop as an 8-bit OME-TIFF; one result row per file."""
         box = self.box.select(*[F.col(a).alias(f"n_{a}") for a in "zyx"])
         to8 = {c: F.least(F.greatest(F.floor(F.col(c) * 255), F.lit(0)), F.lit(255)) for c in CHANNELS}
-        crop = self.crop.withColumns(to8).withColumn("id", id_text("CellId")).crossJoin(F.broadcast(box))
-        cells = crop.select(*fov_cols).groupBy("id").applyInPandas(
-            writer("cell_image_3d", cell_folder, np.uint8), RESULT_SCHEMA)
-        return fovs.unionByName(cells)
+        rows = self.crop.withColumns(to8).withColumn("id", id_text("CellId")).crossJoin(F.broadcast(box))
+        return write_stacks(rows, "cell_image_3d", out_dir, np.uint8, self.desired)
+
+    def export_stacks(self, out_dir: str) -> DataFrame:
+        return self.export_fields(out_dir).unionByName(self.export_crops(out_dir))
+
+    def export_features(self, out_dir: str) -> DataFrame:
+        """Write each cell's feature record as a JSON file; one result row per file."""
+        records = self.features.select(id_text("CellId").alias("id"), F.to_json(F.struct("*")).alias("record"))
+        folder, suffix = ARTIFACTS["cell_features"]
+
+        def write(batches):
+            for pdf in batches:
+                yield pd.DataFrame(
+                    [written("cell_features", ident, f"{out_dir}/{folder}/{ident}{suffix}", record.encode)
+                     for ident, record in zip(pdf["id"], pdf["record"])], columns=RESULT_SCHEMA.names)
+
+        return records.mapInPandas(write, RESULT_SCHEMA)
+
+
+def written(kind: str, ident: str, path: str, encode) -> dict:
+    """Write the bytes that ``encode()`` returns; the file's result row, with the error of a failed one."""
+    row = {"kind": kind, "id": ident, "path": None, "n_bytes": None, "error": None}
+    try:
+        return row | {"n_bytes": X.write_atomically(path, encode()), "path": path}
+    except Exception as exc:  # a failed file becomes an error row
+        return row | {"error": f"{type(exc).__name__}: {exc}"}
+
+
+def write_stacks(rows: DataFrame, kind: str, out_dir: str, dtype, pixel_sizes) -> DataFrame:
+    """Write one OME-TIFF per ``id`` from voxel rows that carry the volume's size (n_z, n_y, n_x)."""
+    folder, suffix = ARTIFACTS[kind]
+
+    def write(pdf: pd.DataFrame) -> pd.DataFrame:
+        def encode():
+            data = np.zeros([len(CHANNELS)] + [int(pdf[f"n_{a}"].iloc[0]) for a in "zyx"], dtype=dtype)
+            at = tuple(pdf[a].to_numpy() for a in "zyx")
+            for volume, channel in zip(data, CHANNELS):
+                volume[at] = pdf[channel].to_numpy().astype(dtype)
+            return X.ome_tiff_bytes(data, CHANNELS, pixel_sizes)
+
+        ident = pdf["id"].iloc[0]
+        return pd.DataFrame([written(kind, ident, f"{out_dir}/{folder}/{ident}{suffix}", encode)])
+
+    return rows.select("id", "z", "y", "x", *CHANNELS, "n_z", "n_y", "n_x").groupBy("id").applyInPandas(
+        write, RESULT_SCHEMA)
 
 
 def _run(spark, root, **kw) -> PictureRun:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from voxcell.functions.columns import id_text
 from voxcell.operators import sheets as SH
+from voxcell.operators.cells import shape_unaligned
 from voxcell.plans.image_jobs import ImageRun
 
 
@@ -28,6 +29,15 @@ def tile_captions(spark: SparkSession, root: str) -> DataFrame:
     return SH.captions(SH.sheet_layout(ImageRun(spark, root).cells))
 
 
+def feature_sheets(spark: SparkSession, root: str, metadata=("FOVId",), max_cells: int = SH.DEFAULT_MAX_CELLS,
+                   feature: str = "cell_volume", fig_width: int | None = None,
+                   fig_height: int | None = None) -> DataFrame:
+    """Captions that show a shape feature of each cell, and the size of each contact sheet."""
+    run = ImageRun(spark, root)
+    return SH.feature_captions(SH.sheet_layout(run.cells, metadata, max_cells), shape_unaligned(run.cell_voxels),
+                               feature, fig_width, fig_height)
+
+
 def step_errors(run: ImageRun) -> DataFrame:
     """Every item rejected by the validation jobs, as (step, id, reason)."""
     cells = run.quarantine.select(F.lit("cells").alias("step"), id_text("CellId").alias("id"), "reason")

@@ -90,3 +90,20 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = f"{checkpoint_root(spark)}/voxcell-{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def keep_table(df: DataFrame, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """The table ``name`` of ``folder``: read if an earlier run completed it, else written from ``df``.
+
+    Every attempt writes to a folder of its own, and only one that Spark marked as successful is read again.
+    An interrupted run therefore goes on behind its last complete table, and nothing is overwritten.
+    """
+    spark = df.sparkSession
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}-*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    if found:
+        path = min(str(mark.getPath().getParent()) for mark in found)
+    else:
+        path = f"{folder}/{name}-{uuid.uuid4().hex}"
+        df.write.format(fmt).save(path)
+    return spark.read.schema(df.schema).format(fmt).load(path)
