@@ -243,18 +243,20 @@ def resolve_pixel_sizes(fovs: DataFrame, image_files: DataFrame, current=DEFAULT
     return j.select(*cols)
 
 
+def label_images(fovs: DataFrame) -> DataFrame:
+    """(FOVId, path, channel, role): the nucleus and the membrane label image of every FOV."""
+    images = [F.struct(F.col(path).alias("path"), F.col(channel).alias("channel"), F.lit(role).alias("role"))
+              for role, (path, channel) in LABEL_ROLES.items()]
+    return fovs.select("FOVId", F.inline(F.array(*images)))
+
+
 def label_rows(fovs: DataFrame, image_files: DataFrame, label_voxels: DataFrame) -> DataFrame:
     """(FOVId, z, y, x, nucleus_segmentation, membrane_segmentation) of labelled voxels.
 
     Label values come from each FOV's own label channel; a voxel missing in
     one image, or a too-short labels list, gives 0 for that role.
     """
-    parts = []
-    for role, (path_col, chan_col) in LABEL_ROLES.items():
-        parts.append(fovs.select("FOVId", F.col(path_col).alias("path"),
-                                 F.col(chan_col).alias("channel"), F.lit(role).alias("role")))
-    wanted = parts[0].unionByName(parts[1]).join(
-        image_files.select("path", "image_id"), "path", "inner")
+    wanted = label_images(fovs).join(image_files.select("path", "image_id"), "path", "inner")
     v = label_voxels.select("image_id", "z", "y", "x", "labels").join(wanted, "image_id", "inner")
     val = F.coalesce(element("labels", "channel"), F.lit(0))
     tagged = v.select("FOVId", "z", "y", "x",

@@ -31,11 +31,8 @@ CHANNELS = LABELS + I.ROLES
 
 def label_role_rows(fovs: DataFrame, image_files: DataFrame, label_voxels: DataFrame) -> DataFrame:
     """(FOVId, role, z, y, x, label) of labelled voxels, with the label image's size."""
-    parts = [fovs.select("FOVId", F.col(path_col).alias("path"), F.col(chan_col).alias("channel"),
-                         F.lit(role).alias("role"))
-             for role, (path_col, chan_col) in I.LABEL_ROLES.items()]
     files = image_files.select("path", "image_id", "size_z", "size_y", "size_x")
-    wanted = parts[0].unionByName(parts[1]).join(files, "path", "inner").drop("path")
+    wanted = I.label_images(fovs).join(files, "path", "inner").drop("path")
     v = label_voxels.select("image_id", "z", "y", "x", "labels").join(wanted, "image_id", "inner")
     return v.select("FOVId", "role", "z", "y", "x", "size_z", "size_y", "size_x",
                     I.element("labels", "channel").alias("label")).filter(F.col("label") > 0)
