@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from voxcell.operators import align as A
 from voxcell.operators import render as RD
+from voxcell.operators import sheets as SH
 from voxcell.operators.features import merge_features
+from voxcell.plans.picture_jobs import PictureRun
 from voxcell.sources import exports as X
 
 VOXEL_SCHEMA = ("CellId long, FOVId long, z int, y int, x int, in_nucleus boolean, in_membrane boolean, "
@@ -197,3 +199,20 @@ def test_sheet_step_writes_pictures_list_and_errors(spark, data_root, scratch_di
         assert max(1, r["n_cells"]) <= 2
     error_files = [f for f in os.listdir(f"{out}/sheet_errors") if f.endswith(".json")]
     assert all(os.path.getsize(f"{out}/sheet_errors/{f}") == 0 for f in error_files)
+
+
+def test_values_with_one_file_name_are_not_mixed(spark, scratch_dir):
+    run = PictureRun(spark, "unused", metadata=["Line"])
+    run.box = spark.createDataFrame([(6, 1, 2, 2)], "c int, z int, y int, x int")
+    cells = spark.createDataFrame([(1, "a b"), (2, "a-b"), (3, "c")], "CellId long, Line string")
+    run.layout = SH.sheet_layout(cells, ["Line"])
+    run.pictures = spark.createDataFrame(
+        [(cell, "all", 0, 1, 10 * cell, 0, 0) for cell in (1, 2, 3)],
+        "CellId long, view string, row int, col int, r short, g short, b short")
+    files = run.export_sheets(f"{scratch_dir}/clash").collect()
+    assert sorted(f["path"].rsplit("/", 1)[1] for f in files if f["path"]) == ["Line_a-b_1.png", "Line_c_1.png"]
+    assert [f["error"] for f in files if f["error"]] == ["ValueError: 'a-b' has the same file name as 'a b'"]
+    image = spark.read.format("image").load(f"{scratch_dir}/clash/diagnostic_sheets/Line_a-b_1.png").select("image.*").first()
+    pixels = np.frombuffer(bytes(image["data"]), np.uint8).reshape(image["height"], image["width"], 3)
+    assert (image["height"], image["width"]) == (6, 3)
+    assert pixels[0, 1].tolist() == [0, 0, 10] and pixels.sum() == 10

@@ -29,11 +29,9 @@ def select_cell_voxels(cells: DataFrame, image_files: DataFrame,
     (image, channel, label), so a voxel meets only the cell it belongs to.
     """
     c = cells.filter(F.col("CellIndex").isNotNull() & (F.col("CellIndex") != 0))
-    parts = []
-    for role, (path_col, chan_col) in LABEL_ROLES.items():
-        parts.append(c.select("CellId", "FOVId", "CellIndex", F.col(path_col).alias("path"),
-                              F.col(chan_col).alias("channel"), F.lit(role).alias("role")))
-    wanted = (parts[0].unionByName(parts[1]).dropDuplicates(["CellId", "role"])
+    images = F.array(*[F.struct(F.col(path).alias("path"), F.col(channel).alias("channel"), F.lit(role).alias("role"))
+                       for role, (path, channel) in LABEL_ROLES.items()])
+    wanted = (c.dropDuplicates(["CellId"]).select("CellId", "FOVId", "CellIndex", F.inline(images))
               .join(image_files.select("path", "image_id"), "path", "inner"))
     pairs = wanted.select("image_id", "channel").distinct()
     labelled = (label_voxels.select("image_id", "z", "y", "x", "labels").join(pairs, "image_id", "inner")

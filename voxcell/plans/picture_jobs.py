@@ -12,7 +12,7 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,35 +103,32 @@ class PictureRun(FeatureRun):
 
     def export_sheets(self, out_dir: str) -> DataFrame:
         """Write every contact sheet as a PNG with the tile captions as text entries."""
-        canvas = RD.sheet_canvas(self.layout, self.box)
-        name = sheet_file_name(F.col("column_name"), F.col("value"), F.col("page"))
-        pixels = self.sheet_pixels.join(canvas, ["column_name", "value", "page"], "inner")
-        captions = self.layout.join(SH.captions(self.layout), "CellId").groupBy(
-            "column_name", "value", "page").agg(F.concat_ws("\n", F.sort_array(F.collect_list(
+        key = ["column_name", "value", "page"]
+        captions = self.layout.join(SH.captions(self.layout), "CellId").groupBy(*key).agg(
+            F.concat_ws("\n", F.sort_array(F.collect_list(
                 F.concat(F.lpad(F.col("slot").cast("string"), 6, "0"), F.lit(" "), F.col("caption")))))
-                .alias("captions"))
-        # An empty sheet still gets a canvas: one transparent row per sheet.
-        blank = canvas.select("column_name", "value", "page", F.lit(-1).alias("row"), F.lit(-1).alias("col"),
-                              F.lit(0).cast("short").alias("r"), F.lit(0).cast("short").alias("g"),
-                              F.lit(0).cast("short").alias("b"), "height", "width")
-        rows = pixels.unionByName(blank).join(captions, ["column_name", "value", "page"], "left")
-        rows = rows.withColumn("file", name)
+            .alias("captions"))
+        name = sheet_file_name(F.col("column_name"), F.col("value"), F.col("page"))
+        # Values such as "a b" and "a-b" share a file name: the first gets the file, the others are errors.
+        owner = F.min("value").over(Window.partitionBy("file"))
+        sheets = RD.sheet_canvas(self.layout, self.box).join(captions, key).withColumn("file", name).withColumn(
+            "owner", owner)
+        # One row per sheet carries its size and captions; the pixel rows need neither.
+        rows = sheets.unionByName(self.sheet_pixels, allowMissingColumns=True)
 
         def write(pdf: pd.DataFrame) -> pd.DataFrame:
-            file_name = pdf["file"].iloc[0]
-            path = f"{out_dir}/{SHEET_FOLDER}/{file_name}"
-            try:
-                rgb = X.dense_rgb(pdf, int(pdf["height"].iloc[0]), int(pdf["width"].iloc[0]))
-                text = {"Captions": pdf["captions"].iloc[0] or ""}
-                n = X.write_atomically(path, X.png_bytes(rgb, text))
-                return pd.DataFrame([{"kind": "sheet", "id": file_name, "path": path, "n_bytes": n,
-                                      "error": None}])
-            except Exception as exc:  # a failed sheet becomes an error row
-                return pd.DataFrame([{"kind": "sheet", "id": file_name, "path": None, "n_bytes": None,
-                                      "error": f"{type(exc).__name__}: {exc}"}])
-
-        cols = ["file", "row", "col", "r", "g", "b", "height", "width", "captions"]
-        return rows.select(*cols).groupBy("file").applyInPandas(write, RESULT_SCHEMA)
+            sheet = pdf[pdf["file"].notna()].iloc[0]
+
+            def encode():
+                if sheet["owner"] != sheet["value"]:
+                    raise ValueError(f"{sheet['value']!r} has the same file name as {sheet['owner']!r}")
+                pixels = pdf[pdf["file"].isna()].astype({"row": int, "col": int})
+                rgb = X.dense_rgb(pixels, int(sheet["height"]), int(sheet["width"]))
+                return X.png_bytes(rgb, {"Captions": sheet["captions"]})
+
+            return pd.DataFrame([written("sheet", sheet["file"], f"{out_dir}/{SHEET_FOLDER}/{sheet['file']}", encode)])
+
+        return rows.groupBy(*key).applyInPandas(write, RESULT_SCHEMA)
 
     def export_fields(self, out_dir: str) -> DataFrame:
         """Write each standardized FOV as a float OME-TIFF; one result row per file."""
