@@ -21,7 +21,6 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from voxcell.llm.text_udf import text_udf
 

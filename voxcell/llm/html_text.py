@@ -14,7 +14,6 @@ from html.parser import HTMLParser
 
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from voxcell.llm.text_udf import text_udf
 

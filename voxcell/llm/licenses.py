@@ -12,7 +12,6 @@ from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from voxcell.llm.license_templates import NOTICES, STATEMENTS
 from voxcell.llm.text_udf import text_udf
