@@ -94,6 +94,15 @@ def test_embedding_links_match_brute_force(spark, copies):
     assert {i: r.component_id for i, r in found.items()} == expected
 
 
+def test_two_tight_families_that_link_are_one_component(spark):
+    random_numbers = np.random.default_rng(1)
+    centres = np.eye(16)[0], 0.95 * np.eye(16)[0] + (1 - 0.95**2) ** 0.5 * np.eye(16)[1]
+    vectors = np.concatenate([c + random_numbers.standard_normal((20, 16)) * 1e-3 for c in centres])
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
+    found = link_embeddings(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()
+    assert {(r.n_links, r.component_id) for r in found} == {(39, 0)}
+
+
 def test_vectors_that_link_with_nothing(spark):
     rows = [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [2.0, 0.0], 1), (3, [0.0, 0.0], 1), (4, None, 1), (5, [1.0, None], 1),
             (6, [float("nan"), 1.0], 1), (7, [1.0, 0.0], None), (8, [1.0, 0.0], 2), (9, [1.0], 1), (10, [], 1),

@@ -2,11 +2,12 @@
 
 Every vector keeps a short list of its most similar vectors. The lists start from vectors that fall on the same side of
 random planes. In each round a vector's neighbours, in either direction, are introduced to one another, since a
-neighbour's neighbour is likely a neighbour; each list keeps the best. Rounds end when hardly a list changes
-and an audit against brute force finds enough of the links; otherwise lists get longer.
+neighbour's neighbour is likely a neighbour; each list keeps the best. Rounds end when hardly a list changes.
 
-Edges at or above the threshold link vectors into components. A list that is full of links may hide more of them, so
-lists are finally enlarged to the whole component: its vectors are compared block by block.
+Edges at or above the threshold link vectors into components. A list that is full of links may hide more of them, so the
+search is repeated, from new planes, with room for vectors of other components only. It ends when no new link joins two
+components and an audit against brute force finds hardly a link between two of them. Links within a component
+are counted last, by comparing its vectors block by block.
 
 The search compares vectors rounded to 8 bits per component. What counts as a link is decided on
 the given vectors in double precision.
@@ -14,6 +15,7 @@ the given vectors in double precision.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -22,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxcell.llm.components import connected_components
-from voxcell.llm.worktables import write_table
+from voxcell.llm.worktables import WorkTable, write_table
 
 #: More than rounding to 8 bits changes a cosine.
 ROUNDING = 0.02
@@ -48,13 +50,13 @@ def _rounded(vector: Column) -> Column:
     return of(vector)
 
 
-def _planes(tables: int, bits: int) -> Callable[[Column], Column]:
+def _planes(tables: int, bits: int, seed: int) -> Callable[[Column], Column]:
     """For each table the sides of ``bits`` random planes on which a vector lies, as an integer."""
     @F.arrow_udf("array<int>")
     def sides(vectors: pa.Array) -> pa.Array:
         codes = []
         for v in vectors.to_pylist():
-            planes = np.random.default_rng(len(v)).standard_normal((tables * bits, len(v)))
+            planes = np.random.default_rng([seed, len(v)]).standard_normal((tables * bits, len(v)))
             codes.append(((planes @ v > 0).reshape(tables, bits) @ (1 << np.arange(bits))).tolist())
         return pa.array(codes, pa.list_(pa.int32()))
 
@@ -90,12 +92,12 @@ def by_group(compare: Callable[[pa.Table], pa.Table]) -> Callable[[Iterator[pa.R
 
 
 def _introduce(size: int):
-    """Compare the members of a group; returns for each the up to ``size`` best that improve its list."""
+    """Compare the members of a group; returns for each the up to ``size`` best of other components that improve its list."""
     def compare(group: pa.Table) -> pa.Table:
-        ids, new, worst = (group[c].to_numpy() for c in ("id", "new", "worst"))
+        ids, component, new, worst = (group[c].to_numpy() for c in ("id", "component", "new", "worst"))
         units = _unit(_matrix(group["code"].chunk(0), np.float32))
         cosines = units @ units.T
-        useful = (new[:, None] | new[None, :]) & (cosines > worst[:, None]) & (ids[:, None] != ids[None, :])
+        useful = (new[:, None] | new[None, :]) & (cosines > worst[:, None]) & (component[:, None] != component[None, :])
         cosines = np.where(useful, cosines, -2)
         if len(ids) > size:
             cosines = np.where(cosines >= np.partition(cosines, -size, axis=1)[:, -size:-size + 1], cosines, -2)
@@ -106,65 +108,78 @@ def _introduce(size: int):
 
 
 def _best(lists: DataFrame, size: int) -> DataFrame:
-    """The ``size`` most similar others of each id; an edge is new if no earlier list had it."""
-    order = Window.partitionBy("id").orderBy(F.desc("cosine"), "other")
-    return (lists.groupBy("id", "other").agg(F.max("cosine").alias("cosine"), F.min("new").alias("new"))
+    """The ``size`` most similar others of each id within its component (``inside``) and as many beyond it.
+
+    An edge is new if no earlier list had it.
+    """
+    order = Window.partitionBy("id", "inside").orderBy(F.desc("cosine"), "other")
+    return (lists.groupBy("id", "other", "inside").agg(F.max("cosine").alias("cosine"), F.min("new").alias("new"))
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= size).drop("rank"))
 
 
 def _meet(members: DataFrame, size: int) -> DataFrame:
-    """Introduce the members of each group (``group``, ``id``, ``code``, ``worst``, ``new``) to one another."""
-    return (members.select("group", "id", "code", "worst", "new").repartition("group").sortWithinPartitions("group")
-            .mapInArrow(_introduce(size), "id bigint, other bigint, cosine float"))
+    """Introduce the members of each group (``group``, ``id``, ``component``, ``code``, ``worst``, ``new``) to one another."""
+    return (members.select("group", "id", "component", "code", "worst", "new").repartition("group").sortWithinPartitions("group")
+            .mapInArrow(_introduce(size), "id bigint, other bigint, cosine float")
+            .select("id", "other", F.lit(False).alias("inside"), "cosine", F.lit(1).alias("new")))
 
 
-def _start(points: DataFrame, size: int, tables: int, bits: int) -> DataFrame:
+def _start(points: DataFrame, size: int, tables: int, bits: int, seed: int) -> DataFrame:
     """First lists: vectors of one label on the same side of random planes, in groups of a few list lengths."""
-    sides = points.select("id", "label", "code", F.posexplode(_planes(tables, bits)("code")).alias("table", "side"))
+    sides = points.select("id", "label", "component", "code",
+                          F.posexplode(_planes(tables, bits, seed)("code")).alias("table", "side"))
     key = F.xxhash64("label", "table", "side")
     counts = sides.groupBy(key.alias("bucket")).agg(F.count("*").alias("rows"))
-    part = F.pmod(F.xxhash64("id", "table"), F.ceil(F.col("rows") / (8 * size)))
+    part = F.pmod(F.xxhash64("id", "table", F.lit(seed)), F.ceil(F.col("rows") / (8 * size)))
     grouped = sides.withColumn("bucket", key).join(counts, "bucket").withColumn("group", F.xxhash64("bucket", part))
     return _meet(grouped.withColumns({"worst": F.lit(-2.0).cast("float"), "new": F.lit(True)}), size)
 
 
 def _round(points: DataFrame, lists: DataFrame, size: int) -> DataFrame:
     """Introduce the neighbours of every vector, in either direction, to one another."""
-    order = Window.partitionBy("group").orderBy(F.desc("new"), F.desc("cosine"), "id")
-    members = (lists.select(F.col("id").alias("group"), F.col("other").alias("id"), "new", "cosine")
-               .union(lists.select(F.col("other").alias("group"), "id", "new", "cosine"))
-               .groupBy("group", "id").agg(F.max("new").alias("new"), F.max("cosine").alias("cosine"))
+    order = Window.partitionBy("group", "inside").orderBy(F.desc("new"), F.desc("cosine"), "id")
+    members = (lists.select(F.col("id").alias("group"), F.col("other").alias("id"), "inside", "new", "cosine")
+               .union(lists.select(F.col("other").alias("group"), "id", "inside", "new", "cosine"))
+               .groupBy("group", "id", "inside").agg((F.max("new") == 1).alias("new"), F.max("cosine").alias("cosine"))
                .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= 2 * size))
-    worst = lists.groupBy("id").agg(F.when(F.count("*") >= size, F.min("cosine")).otherwise(-2.0).cast("float").alias("worst"))
-    return _meet(members.join(points.select("id", "code").join(worst, "id"), "id"), size)
+    worst = lists.groupBy("id").agg(F.when(F.count_if(~F.col("inside")) >= size, F.min(F.when(~F.col("inside"), F.col("cosine"))))
+                                    .otherwise(-2.0).cast("float").alias("worst"))
+    return _meet(members.join(points.select("id", "component", "code").join(worst, "id"), "id"), size)
 
 
-def _audit(points: DataFrame, lists: DataFrame, threshold: float, queries: int) -> tuple[int, int]:
-    """How many links some vectors have by brute force, and how many of them their lists miss.
+def _descend(points: DataFrame, lists: WorkTable, size: int) -> WorkTable:
+    """Improve the lists round by round until hardly one changes."""
+    total = points.count()
+    while lists.rows.where("new = 1").count() > 0.02 * size * total:
+        found = _round(points, lists.rows, size)
+        previous, lists = lists, write_table(_best(lists.rows.withColumn("new", F.lit(0)).union(found), size), "lists")
+        previous.drop()
+    return lists
 
-    The queries are the ``queries`` vectors with the lowest hash of their id. A list that is full of links counts
-    as complete, since its component is compared in full later.
+
+def _audit(points: DataFrame, threshold: float, queries: int) -> tuple[int, int]:
+    """How many links some vectors have by brute force, and how many of them lead to another component.
+
+    The queries are the ``queries`` vectors with the lowest hash of their id.
     """
-    asked = points.orderBy(F.xxhash64("id"), "id").limit(queries).select("id", "label", "code").toPandas()
-    groups = {label: (g["id"].to_numpy(), _unit(np.stack(g["code"]).astype(np.float32))) for label, g in asked.groupby("label")}
+    asked = points.orderBy(F.xxhash64("id"), "id").limit(queries).select("id", "label", "component", "vector").toPandas()
+    groups = {label: (g["id"].to_numpy(), g["component"].to_numpy(), _unit(np.stack(g["vector"])))
+              for label, g in asked.groupby("label")}
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            labels, ids = np.array(batch["label"].to_pylist(), object), batch["id"].to_numpy()
-            for label, (query, units) in groups.items():
-                at, links = np.flatnonzero(labels == label), np.zeros(len(query), np.int64)
+            labels, ids, component = np.array(batch["label"].to_pylist(), object), *(batch[c].to_numpy() for c in ("id", "component"))
+            true = missed = 0
+            for label, (query, home, units) in groups.items():
+                at = np.flatnonzero(labels == label)
                 for part in np.array_split(at, len(at) // BLOCK_ROWS + 1) if len(at) else []:
-                    hit = _unit(_matrix(batch["code"].take(pa.array(part)), np.float32)) @ units.T >= threshold
-                    links += (hit & (ids[part][:, None] != query[None, :])).sum(axis=0)
-                yield pa.RecordBatch.from_arrays([pa.array(query[links > 0]), pa.array(links[links > 0])], ["id", "links"])
-
-    if not groups:
-        return 0, 0
-    true = (points.select("id", "label", "code").mapInArrow(search, "id bigint, links bigint")
-            .groupBy("id").agg(F.sum("links").alias("true")))
-    known = lists.groupBy("id").agg(F.count("*").alias("length"), F.count_if(F.col("cosine") >= threshold).alias("known"))
-    missed = F.when(F.col("known") < F.col("length"), F.greatest(F.col("true") - F.col("known"), F.lit(0))).otherwise(0)
-    found = true.join(known, "id", "left").fillna(0).agg(F.sum("true"), F.sum(missed)).first()
+                    hit = _unit(_matrix(batch["vector"].take(pa.array(part)))) @ units.T >= threshold
+                    true += int((hit & (ids[part][:, None] != query[None, :])).sum())
+                    missed += int((hit & (component[part][:, None] != home[None, :])).sum())
+            yield pa.RecordBatch.from_arrays([pa.array([true]), pa.array([missed])], ["true", "missed"])
+
+    found = (points.select("id", "label", "component", "vector").mapInArrow(search, "true bigint, missed bigint")
+             .agg(F.sum("true"), F.sum("missed")).first())
     return found[0] or 0, found[1] or 0
 
 
@@ -201,9 +216,41 @@ def _count_links(members: DataFrame, threshold: float) -> DataFrame:
             .mapInArrow(by_group(compare), "id bigint, links bigint").groupBy("id").agg(F.sum("links").alias("links")))
 
 
+def _components(points: DataFrame, size: int, threshold: float, recall: float, queries: int, tables: int, bits: int) -> DataFrame:
+    """``(id, component)`` of every point; a component is named by its smallest id."""
+    placed = write_table(points.withColumn("component", F.col("id")), "placed")
+    lists = None
+    for seed in itertools.count():
+        found = _start(placed.rows, size, tables, bits, seed)
+        previous, lists = lists, write_table(_best(lists.rows.union(found) if lists else found, size), "lists")
+        if previous:
+            previous.drop()
+        lists = _descend(placed.rows, lists, size)
+        near = lists.rows.where(~F.col("inside") & (F.col("cosine") >= threshold - ROUNDING)).select(
+            F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+        links = write_table(_exact_links(near, points, threshold), "links")
+        if links.rows.isEmpty():
+            true, missed = _audit(placed.rows, threshold, queries)
+            if missed <= (1 - recall) * true:
+                return placed.rows.select("id", "component")
+            size *= 2
+            continue
+        known = placed.rows.select(F.col("id").alias("a"), F.col("component").alias("b"))
+        parts = connected_components(links.rows.union(known)).withColumnRenamed("node", "id")
+        before, placed = placed, write_table(points.join(parts, "id", "left").withColumn(
+            "component", F.coalesce("component", "id")), "placed")
+        homes = placed.rows.select("id", "component")
+        previous, lists = lists, write_table(
+            lists.rows.drop("inside").join(homes, "id")
+            .join(homes.select(F.col("id").alias("other"), F.col("component").alias("home")), "other")
+            .select("id", "other", (F.col("component") == F.col("home")).alias("inside"), "cosine", F.lit(0).alias("new")), "lists")
+        for table in (before, previous, links):
+            table.drop()
+
+
 def link_embeddings(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
                     threshold: float = 0.93, size: int = 8, recall: float = 0.95, queries: int = 2000,
-                    tables: int = 8, bits: int = 8, max_rounds: int = 12) -> DataFrame:
+                    tables: int = 8, bits: int = 8) -> DataFrame:
     """One row per row of ``rows``: ``id_col``, ``n_links`` and ``component_id``.
 
     Vectors of the same label are linked if their cosine is at least ``threshold``. ``n_links`` counts the other vectors a
@@ -224,25 +271,11 @@ def link_embeddings(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "
         .agg(F.min("given").alias("id"), F.count("*").alias("copies")).where("id is not null")
         .withColumn("code", _rounded(F.col("vector"))), "points").rows
 
-    lists = write_table(_best(_start(points, size, tables, bits).withColumn("new", F.lit(1)), size), "lists")
-    total = points.count()
-    for _ in range(max_rounds):
-        ready = lists.rows.withColumn("new", F.col("new") == 1)
-        found = _round(points, ready, size).withColumn("new", F.lit(1))
-        previous, lists = lists, write_table(_best(lists.rows.withColumn("new", F.lit(0)).union(found), size), "lists")
-        previous.drop()
-        if lists.rows.where("new = 1").count() <= 0.02 * size * total:
-            true, missed = _audit(points, lists.rows, threshold + ROUNDING / 2, queries)
-            if missed <= (1 - recall) * true:
-                break
-            size *= 2
-    near = lists.rows.where(F.col("cosine") >= threshold - ROUNDING).select(
-        F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-    parts = write_table(connected_components(_exact_links(near, points, threshold)), "components").rows
-    links = _count_links(points.join(parts, F.col("id") == F.col("node")), threshold)
-    known = (points.join(links, "id", "left").join(parts, F.col("id") == F.col("node"), "left")
+    parts = _components(points, size, threshold, recall, queries, tables, bits)
+    links = _count_links(points.join(parts, "id"), threshold)
+    known = (points.join(parts, "id").join(links, "id", "left")
              .select("hash", "label", "vector", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-                     F.coalesce("component", "id").alias("component_id")))
+                     F.col("component").alias("component_id")))
     return given.join(known, ["hash", "label", "vector"], "left").select(
         F.col("given").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("component_id", "given").alias("component_id"))
