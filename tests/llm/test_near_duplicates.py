@@ -103,6 +103,16 @@ def test_two_tight_families_that_link_are_one_component(spark):
     assert {(r.n_links, r.component_id) for r in found} == {(39, 0)}
 
 
+def test_lone_pairs_are_found_among_many_vectors(spark):
+    random_numbers = np.random.default_rng(2)
+    one, other = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in random_numbers.standard_normal((2, 3000, 64)))
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other = 0.935 * one + (1 - 0.935**2) ** 0.5 * other / np.linalg.norm(other, axis=1, keepdims=True)
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(np.concatenate([one, other]))]
+    found = link_embeddings(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int"), size=2)
+    assert found.where("vec_id >= 3000 and component_id = vec_id - 3000 and n_links = 1").count() >= 2850
+
+
 def test_vectors_that_link_with_nothing(spark):
     rows = [(1, [1.0, 0.0], 1), (1, [1.0, 0.0], 1), (2, [2.0, 0.0], 1), (3, [0.0, 0.0], 1), (4, None, 1), (5, [1.0, None], 1),
             (6, [float("nan"), 1.0], 1), (7, [1.0, 0.0], None), (8, [1.0, 0.0], 2), (9, [1.0], 1), (10, [], 1),

@@ -29,6 +29,8 @@ from voxcell.llm.worktables import WorkTable, write_table
 #: More than rounding to 8 bits changes a cosine.
 ROUNDING = 0.02
 BLOCK_ROWS = 1000
+#: Planes of a table; as many are used as it takes to part the vectors into small groups.
+PLANES = 48
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -50,15 +52,16 @@ def _rounded(vector: Column) -> Column:
     return of(vector)
 
 
-def _planes(tables: int, bits: int, seed: int) -> Callable[[Column], Column]:
-    """For each table the sides of ``bits`` random planes on which a vector lies, as an integer."""
-    @F.arrow_udf("array<int>")
-    def sides(vectors: pa.Array) -> pa.Array:
-        codes = []
-        for v in vectors.to_pylist():
-            planes = np.random.default_rng([seed, len(v)]).standard_normal((tables * bits, len(v)))
-            codes.append(((planes @ v > 0).reshape(tables, bits) @ (1 << np.arange(bits))).tolist())
-        return pa.array(codes, pa.list_(pa.int32()))
+def _sides(seed: int) -> Callable[[Column, Column], Column]:
+    """For each of so many tables the sides of ``PLANES`` random planes on which a vector lies, as an integer."""
+    @F.arrow_udf("array<bigint>")
+    def sides(vectors: pa.Array, tables: pa.Array) -> pa.Array:
+        planes, codes = {}, []
+        for v, n in zip(vectors.to_pylist(), tables.to_pylist()):
+            if (len(v), n) not in planes:
+                planes[len(v), n] = np.random.default_rng([seed, len(v)]).standard_normal((n * PLANES, len(v)))
+            codes.append(((planes[len(v), n] @ v > 0).reshape(n, PLANES) @ (1 << np.arange(PLANES))).tolist())
+        return pa.array(codes, pa.list_(pa.int64()))
 
     return sides
 
@@ -124,15 +127,31 @@ def _meet(members: DataFrame, size: int) -> DataFrame:
             .select("id", "other", F.lit(False).alias("inside"), "cosine", F.lit(1).alias("new")))
 
 
-def _start(points: DataFrame, size: int, tables: int, bits: int, seed: int) -> DataFrame:
-    """First lists: vectors of one label on the same side of random planes, in groups of a few list lengths."""
-    sides = points.select("id", "label", "component", "code",
-                          F.posexplode(_planes(tables, bits, seed)("code")).alias("table", "side"))
-    key = F.xxhash64("label", "table", "side")
-    counts = sides.groupBy(key.alias("bucket")).agg(F.count("*").alias("rows"))
-    part = F.pmod(F.xxhash64("id", "table", F.lit(seed)), F.ceil(F.col("rows") / (8 * size)))
-    grouped = sides.withColumn("bucket", key).join(counts, "bucket").withColumn("group", F.xxhash64("bucket", part))
-    return _meet(grouped.withColumns({"worst": F.lit(-2.0).cast("float"), "new": F.lit(True)}), size)
+def _start(points: DataFrame, size: int, threshold: float, seed: int) -> DataFrame:
+    """First lists: vectors of one label on the same side of random planes, in groups of a few list lengths.
+
+    The more vectors a label has, the more planes part them, and the more tables it takes for two vectors
+    at the threshold to meet in one of them with a chance of 95 %. Where vectors lie dense, further planes part them.
+    """
+    together = 1 - float(np.arccos(threshold)) / np.pi  # the chance that a plane leaves two vectors at the threshold on one side
+
+    def needed(rows: Column) -> Column:
+        return F.ceil(F.log2(F.greatest(rows / (8 * size), F.lit(1.0))))
+
+    def bucket(planes: Column, *keys: str) -> Column:
+        return F.xxhash64(*keys, F.pmod("side", F.pow(F.lit(2.0), F.least(planes, F.lit(PLANES))).cast("bigint")))
+
+    def counted(buckets: DataFrame) -> DataFrame:
+        return buckets.join(buckets.groupBy("bucket").agg(F.count("*").alias("rows")), "bucket")
+
+    labels = points.groupBy("label").agg(needed(F.count("*")).alias("planes")).withColumn(
+        "tables", F.when(F.col("planes") > 0, F.ceil(3 / F.pow(F.lit(together), "planes"))).otherwise(1).cast("int"))
+    sides = points.join(labels, "label").select(
+        "id", "label", "component", "code", "planes", F.posexplode(_sides(seed)("code", "tables")).alias("table", "side"))
+    sparse = counted(sides.withColumn("bucket", bucket(F.col("planes"), "label", "table")))
+    dense = counted(sparse.withColumn("bucket", bucket(F.col("planes") + needed(F.col("rows")), "bucket")).drop("rows"))
+    part = F.pmod(F.xxhash64("id", "table", F.lit(seed)), F.ceil(F.col("rows") / (32 * size)))
+    return _meet(dense.withColumns({"group": F.xxhash64("bucket", part), "worst": F.lit(-2.0).cast("float"), "new": F.lit(True)}), size)
 
 
 def _round(points: DataFrame, lists: DataFrame, size: int) -> DataFrame:
@@ -157,10 +176,11 @@ def _descend(points: DataFrame, lists: WorkTable, size: int) -> WorkTable:
     return lists
 
 
-def _audit(points: DataFrame, threshold: float, queries: int) -> tuple[int, int]:
-    """How many links some vectors have by brute force, and how many of them lead to another component.
+def _audit(points: DataFrame, threshold: float, queries: int) -> float:
+    """The share of some vectors' links, found by brute force, that lead to another component.
 
-    The queries are the ``queries`` vectors with the lowest hash of their id.
+    It is taken over all links and as the mean over the vectors, so that a large group does not hide lost pairs; the larger
+    counts. The queries are the ``queries`` vectors with the lowest hash of their id.
     """
     asked = points.orderBy(F.xxhash64("id"), "id").limit(queries).select("id", "label", "component", "vector").toPandas()
     groups = {label: (g["id"].to_numpy(), g["component"].to_numpy(), _unit(np.stack(g["vector"])))
@@ -169,18 +189,18 @@ def _audit(points: DataFrame, threshold: float, queries: int) -> tuple[int, int]
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels, ids, component = np.array(batch["label"].to_pylist(), object), *(batch[c].to_numpy() for c in ("id", "component"))
-            true = missed = 0
             for label, (query, home, units) in groups.items():
-                at = np.flatnonzero(labels == label)
+                at, true, missed = np.flatnonzero(labels == label), np.zeros(len(query), np.int64), np.zeros(len(query), np.int64)
                 for part in np.array_split(at, len(at) // BLOCK_ROWS + 1) if len(at) else []:
                     hit = _unit(_matrix(batch["vector"].take(pa.array(part)))) @ units.T >= threshold
-                    true += int((hit & (ids[part][:, None] != query[None, :])).sum())
-                    missed += int((hit & (component[part][:, None] != home[None, :])).sum())
-            yield pa.RecordBatch.from_arrays([pa.array([true]), pa.array([missed])], ["true", "missed"])
+                    true += (hit & (ids[part][:, None] != query[None, :])).sum(axis=0)
+                    missed += (hit & (component[part][:, None] != home[None, :])).sum(axis=0)
+                yield pa.RecordBatch.from_arrays([pa.array(x[true > 0]) for x in (query, true, missed)], ["id", "true", "missed"])
 
-    found = (points.select("id", "label", "component", "vector").mapInArrow(search, "true bigint, missed bigint")
-             .agg(F.sum("true"), F.sum("missed")).first())
-    return found[0] or 0, found[1] or 0
+    found = (points.select("id", "label", "component", "vector").mapInArrow(search, "id bigint, true bigint, missed bigint")
+             .groupBy("id").agg(F.sum("true").alias("true"), F.sum("missed").alias("missed")))
+    shares = found.agg(F.sum("missed") / F.sum("true"), F.avg(F.col("missed") / F.col("true"))).first()
+    return max(share or 0.0 for share in shares)
 
 
 def _exact_links(pairs: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
@@ -216,12 +236,12 @@ def _count_links(members: DataFrame, threshold: float) -> DataFrame:
             .mapInArrow(by_group(compare), "id bigint, links bigint").groupBy("id").agg(F.sum("links").alias("links")))
 
 
-def _components(points: DataFrame, size: int, threshold: float, recall: float, queries: int, tables: int, bits: int) -> DataFrame:
+def _components(points: DataFrame, size: int, threshold: float, recall: float, queries: int) -> DataFrame:
     """``(id, component)`` of every point; a component is named by its smallest id."""
     placed = write_table(points.withColumn("component", F.col("id")), "placed")
     lists = None
     for seed in itertools.count():
-        found = _start(placed.rows, size, tables, bits, seed)
+        found = _start(placed.rows, size, threshold, seed)
         previous, lists = lists, write_table(_best(lists.rows.union(found) if lists else found, size), "lists")
         if previous:
             previous.drop()
@@ -230,10 +250,11 @@ def _components(points: DataFrame, size: int, threshold: float, recall: float, q
             F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
         links = write_table(_exact_links(near, points, threshold), "links")
         if links.rows.isEmpty():
-            true, missed = _audit(placed.rows, threshold, queries)
-            if missed <= (1 - recall) * true:
+            if _audit(placed.rows, threshold, queries) <= 1 - recall:
                 return placed.rows.select("id", "component")
             size *= 2
+            previous, lists = lists, write_table(lists.rows.withColumn("new", F.lit(1)), "lists")  # longer lists meet anew
+            previous.drop()
             continue
         known = placed.rows.select(F.col("id").alias("a"), F.col("component").alias("b"))
         parts = connected_components(links.rows.union(known)).withColumnRenamed("node", "id")
@@ -249,8 +270,7 @@ def _components(points: DataFrame, size: int, threshold: float, recall: float, q
 
 
 def link_embeddings(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label",
-                    threshold: float = 0.93, size: int = 8, recall: float = 0.95, queries: int = 2000,
-                    tables: int = 8, bits: int = 8) -> DataFrame:
+                    threshold: float = 0.93, size: int = 8, recall: float = 0.95, queries: int = 2000) -> DataFrame:
     """One row per row of ``rows``: ``id_col``, ``n_links`` and ``component_id``.
 
     Vectors of the same label are linked if their cosine is at least ``threshold``. ``n_links`` counts the other vectors a
@@ -271,7 +291,7 @@ def link_embeddings(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "
         .agg(F.min("given").alias("id"), F.count("*").alias("copies")).where("id is not null")
         .withColumn("code", _rounded(F.col("vector"))), "points").rows
 
-    parts = _components(points, size, threshold, recall, queries, tables, bits)
+    parts = _components(points, size, threshold, recall, queries)
     links = _count_links(points.join(parts, "id"), threshold)
     known = (points.join(parts, "id").join(links, "id", "left")
              .select("hash", "label", "vector", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
