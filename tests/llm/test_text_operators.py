@@ -204,6 +204,8 @@ def test_license_wording(odd):
     assert spans("GNU General Public License as published by the Free Software Foundation, either version 2 or") == [("gpl", 0, 14)]
     assert spans("GNU General Public License, any version") == []
     assert spans("under the MITlicense under the mitt license") == []
+    for version in ("v. 2.0", "version 2.0"):
+        assert spans(f"This file is subject to the terms of the Mozilla Public License, {version}.") == [("mpl-2", 3, 15)]
     assert {r.s.n_words for r in odd.select(licenses_column(F.col("text")).alias("s")).collect()} >= {0, 1, 100_000}
 
 

@@ -18,7 +18,10 @@ NOTICES = {
         " version <<any 1-1>>",
     ],
     "lgpl": ["GNU <<any 1-1>> General Public License <<any 0-8>> version <<any 1-1>>"],
-    "mpl-2": ["subject to the terms of the Mozilla Public License, v<<optional>>ersion<<end>> 2.0"],
+    "mpl-2": [
+        "subject to the terms of the Mozilla Public License, v 2.0",
+        "subject to the terms of the Mozilla Public License, version 2.0",
+    ],
     "apache-2": [
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance"
         " with the License. You may obtain a copy of the License at <<any 1-12>> Unless required by applicable law or agreed"
