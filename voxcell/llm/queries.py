@@ -1,15 +1,22 @@
 """Each operator applied to the tables of a folder; every function takes ``(spark, folder)``.
 
-The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality), ``pages`` (page_id, url, html) and
-``embeddings`` (vec_id, embedding, label). Every row of the table gives one row of the result.
+The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``pages`` (page_id, url, html),
+``embeddings`` (vec_id, embedding, label) and ``benchmark`` (text). If not said otherwise, every row of the table gives one
+row of the result.
 """
 
 from __future__ import annotations
 
+import hashlib
+import itertools
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxcell.llm import bpe, compression_quality, html_text, language_id, licenses, mixing, quality_rules
+from voxcell.llm import (bpe, chat_format, compression_quality, filter_audit, html_text, importance_resampling, language_id, licenses,
+                         mixing, quality_rules)
 from voxcell.llm.embedding_dedup import link_embeddings
 from voxcell.llm.held_out import is_held_out
 from voxcell.llm.simhash import simhash_components
@@ -115,3 +122,45 @@ def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each embedding's links and its group of near-duplicates, and whether it stands for the group."""
     found = link_embeddings(read_table(spark, folder, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def importance_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's likeness to the benchmark texts, and its rank if it is among the twentieth that is drawn."""
+    return importance_resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for each source, order of the five filters and step: what the step removes and what that costs."""
+    names, combinations = filter_audit.failed_combinations(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return filter_audit.audit_orders(names, combinations)
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """One row for each conversation of ``turns``, read back from its formatted text, to compare with the turns.
+
+    ``turns_sha256`` is taken of every turn's role and text, each followed by a line end, ``loss_sha256`` of all text that a model
+    learns from. Pieces are read as a stream, so memory does not grow with a conversation.
+    """
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        found = []
+        for conv_id, pieces in itertools.groupby(rows, lambda row: row[0]):
+            n_turns = n_learned = n_chars = 0
+            turns_hash, learned_hash = hashlib.sha256(), hashlib.sha256()
+            for _, added, learn_from, learn_to in pieces:
+                for role, text in chat_format.read_tagged_turns(added):
+                    n_turns += 1
+                    turns_hash.update(f"{role}\n{text}\n".encode())
+                learned = "" if learn_from is None else chat_format.unescape(added[learn_from:learn_to])
+                learned_hash.update(learned.encode())
+                n_learned, n_chars = n_learned + len(learned), n_chars + len(added)
+            found.append((conv_id, n_turns, turns_hash.hexdigest(), n_learned, learned_hash.hexdigest(), n_chars))
+            if len(found) == 1000:
+                yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in found])
+                found = []
+        if found:
+            yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in found])
+
+    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    return chat_format.format_conversations(turns).select("conv_id", "added", "learn_from", "learn_to").mapInArrow(
+        digest, "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint")
