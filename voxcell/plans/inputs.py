@@ -23,6 +23,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voxcell.operators.validation import (constant_column_violations, quarantine_reasons,
                                          split_status)
@@ -31,6 +32,10 @@ from voxcell.session import keep_table, materialize_if_configured
 from voxcell.sources import tables as S
 
 
+#: Up to this many images are named one by one in the filter of a scan.
+FEW_IMAGES = 1000
+
+
 class Run:
     """The input tables of one folder and the cell-level tables derived from them."""
 
@@ -40,6 +45,7 @@ class Run:
         # shared checkpoint folder; otherwise plans stay lazy.
         self.spark, self.root, self.sample, self.seed = spark, root, sample, seed
         self.keep, self.store = keep, store
+        self.raw_images: list | None = None  # see narrow()
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         """Write a large intermediate table once (see module notes).
@@ -70,7 +76,8 @@ class Run:
 
     @property
     def raw_voxels(self) -> DataFrame:
-        return S.read_raw_voxels(self.spark, self.root)
+        voxels = S.read_raw_voxels(self.spark, self.root)
+        return voxels if self.raw_images is None else voxels.filter(F.col("image_id").isin(self.raw_images))
 
     @property
     def label_voxels(self) -> DataFrame:
@@ -103,6 +110,18 @@ class Run:
         return self._keep(quarantine_reasons(self.manifest, self.violations, self.image_files,
                                              self.label_voxels), "cell_status")
 
+    def narrow(self, fields: DataFrame, cells: DataFrame) -> None:
+        """Go on with only these fields (``FOVId``) and cells (``CellId``).
+
+        Tables derived later hold only them. If the fields' raw images are few, the scan of raw voxels skips all others.
+        """
+        self.cell_status = self.cell_status.join(cells.select("CellId"), "CellId", "left_semi")
+        self.fovs = self.fovs.join(fields.select("FOVId"), "FOVId", "left_semi")
+        self.manifest = self.manifest.join(fields.select("FOVId"), "FOVId", "left_semi")
+        raw = self.image_files.join(self.fovs.select(F.col("SourceReadPath").alias("path")), "path", "left_semi")
+        images = [row[0] for row in raw.select("image_id").limit(FEW_IMAGES + 1).collect()]
+        self.raw_images = images if len(images) <= FEW_IMAGES else None
+
     @property
     def _split(self):
         return split_status(self.cell_status)

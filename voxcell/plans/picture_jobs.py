@@ -130,9 +130,10 @@ class PictureRun(FeatureRun):
 
         return rows.groupBy(*key).applyInPandas(write, RESULT_SCHEMA)
 
-    def export_fields(self, out_dir: str) -> DataFrame:
-        """Write each standardized FOV as a float OME-TIFF; one result row per file."""
+    def export_fields(self, out_dir: str, only: DataFrame | None = None) -> DataFrame:
+        """Write each standardized FOV (those in ``only``, if given) as a float OME-TIFF; one result row per file."""
         size = self.sizes.select("FOVId", *[F.col(f"out_{a}").alias(f"n_{a}") for a in "zyx"])
+        size = size if only is None else size.join(only.select("FOVId"), "FOVId", "left_semi")
         rows = self.standardized.join(size, "FOVId").withColumn("id", id_text("FOVId"))
         return write_stacks(rows, "standardized_fov", out_dir, np.float32, self.desired)
 
@@ -146,9 +147,13 @@ class PictureRun(FeatureRun):
     def export_stacks(self, out_dir: str) -> DataFrame:
         return self.export_fields(out_dir).unionByName(self.export_crops(out_dir))
 
-    def export_features(self, out_dir: str) -> DataFrame:
-        """Write each cell's feature record as a JSON file; one result row per file."""
-        records = self.features.select(id_text("CellId").alias("id"), F.to_json(F.struct("*")).alias("record"))
+    def export_features(self, out_dir: str, cells: DataFrame | None = None) -> DataFrame:
+        """Write each cell's feature record as a JSON file; one result row per file.
+
+        With ``cells``, each of these gets a file; one that alignment left empty has only its ``CellId`` there.
+        """
+        features = self.features if cells is None else cells.select("CellId").join(self.features, "CellId", "left")
+        records = features.select(id_text("CellId").alias("id"), F.to_json(F.struct("*")).alias("record"))
         folder, suffix = ARTIFACTS["cell_features"]
 
         def write(batches):

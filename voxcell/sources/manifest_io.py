@@ -79,3 +79,13 @@ def read_features(spark: SparkSession, path: str, schema: T.StructType | None =
             reader = reader.schema(schema)
         return reader.json(path)
     return spark.read.parquet(path)
+
+
+def list_outputs(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(path, size_bytes, modified_at) of every file below ``out_dir``; no rows if the folder does not exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(out_dir)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], "path string, size_bytes bigint, modified_at timestamp")
+    # only the files' entries are read, never their contents
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(out_dir)
+            .select("path", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at")))
