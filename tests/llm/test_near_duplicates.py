@@ -121,3 +121,10 @@ def test_vectors_that_link_with_nothing(spark):
     found = sorted((r.vec_id, r.n_links, r.component_id) for r in link_embeddings(vectors).collect())
     assert found == [(1, 2, 1), (1, 2, 1), (2, 2, 1), *((i, 0, i) for i in range(3, 12))]
     assert link_embeddings(vectors.limit(0)).count() == 0
+
+
+def test_unrelated_texts_with_one_id_both_stay(spark):
+    rows = [(1, "one text about rivers and roads", "a"), (1, "another text that shares no word", "b"), (1, "one text about rivers and roads", "c"),
+            (2, "one text about rivers and roads", "d")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted({row[:2] for row in rows if row[0] == 1})

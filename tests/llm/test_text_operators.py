@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from voxcell.llm import bpe, compression_quality, language_id, mixing, quality_rules
+from voxcell.llm import bpe, compression_quality, html_text, language_id, mixing, quality_rules
 from voxcell.llm.html_text import main_text, main_text_column
 from voxcell.llm.licenses import find_licenses, licenses_column
 from voxcell.llm.url_filter import judge_urls
@@ -184,12 +185,60 @@ PAGE = """<html><head><title>T</title><style>p{}</style></head><body class="has-
 @pytest.mark.parametrize("body", [
     '<article><h1>Title</h1><p>One &amp; two,\n <b>three</b><br>four.<p>Five.</p><div class="ad">Buy</div></article>',
     '<div class="content"><h1>Title</h1><p>One &amp; two, three four.</p><p>Five.</p></div>',
-    "<main><h1>Title</h1><p>One &amp; two, <i>three</i> four.</p><!-- <p>no</p> --><ul><li><a>x</a></li></ul>Five.</main>",
+    "<main><h1>Title</h1><p>One &amp; two, <i>three</i> four.</p><!-- <p>no</p> --><ul class=menu><li><a>x</a></li></ul>Five.</main>",
 ])
 def test_article_is_found(body):
     assert main_text(PAGE % body) == "Title\nOne & two, three four.\nFive."
 
 
+COMMENTS = '<section class="comments">%s</section>' % ("<article><footer>by x</footer><p>I, for one, liked it, really, a lot.</p></article>" * 12)
+
+
+@pytest.mark.parametrize("body,text", [
+    ("<article><h1>Title</h1><p>Short.</p></article>" + COMMENTS, "Title\nShort."),
+    ("<article><h1>Title</h1><p>Short.</p>" + COMMENTS + "</article>", "Title\nShort."),
+    ("<div><h1>Title</h1><p>Short.</p></div>" + COMMENTS, "Title\nShort."),
+    ("<form><header>Site</header><nav>Menu</nav><div><h1>Title</h1><p>One, two.</p></div><input><button>Go</button></form>", "Title\nOne, two."),
+    ("<form><article><p>One, two.</p><select><option>a</select></article></form>", "One, two."),
+    ("<header>Site</header><article><header><h1>Title</h1></header><p>One.</p><footer>us</footer></article>", "Title\nOne."),
+    ("<article><p>One.</p><ul><li><a href=a>Source</a></li><li><a href=b>Other</a></li></ul></article>", "One.\nSource\nOther"),
+    ('<div class="has-sidebar"><div><h2>Title</h2><p>One, two.</p></div><div class="sidebar">Aside</div></div>', "Title\nOne, two."),
+])
+def test_what_belongs_to_an_article(body, text):
+    assert main_text(f"<html><body>{body}</body></html>") == text
+
+
+def test_unclosed_tags_take_time_in_proportion():
+    def seconds(n):
+        start = time.process_time()
+        assert main_text("<div><p>a" * n).count("a") == n
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(20_000) < 40 * max(seconds(2000), 0.01)
+
+
+def test_points_halve_with_every_level():
+    """Against the definition: each text's points, times one half for every block between it and the element."""
+    random.seed(6)
+
+    def grow(depth):
+        if depth == 0 or random.random() < 0.3:
+            return f"<p>{'word, ' * random.randrange(1, 30)}</p>"
+        return f"<div>{''.join(grow(depth - 1) for _ in range(random.randrange(1, 4)))}</div>"
+
+    for _ in range(50):
+        parser = html_text.TreeParser()
+        parser.feed(grow(4))
+        html_text._measure(parser.nodes)
+        for node in (n for n in parser.nodes if n.tag == "div"):
+            expected = 0.0
+            for p in (n for n in parser.nodes if n.tag == "p" and node in n.above()):
+                text = p.items[0].strip()
+                expected += (min(len(text) / 100, 3) + text.count(",") + 1) / 2 ** (p.depth - node.depth - 1)
+            assert node.score == pytest.approx(expected)
+
+
 def test_pages_without_structure(odd):
     assert [main_text(h) for h in (None, "", "plain  text", "<p>a<p>b", "<ul><li>a<li>b</ul>", "<p>&lt;b&gt; &#65;")] == [
         "", "", "plain text", "a\nb", "a\nb", "<b> A"]
@@ -203,6 +252,10 @@ def test_license_wording(odd):
     assert spans("GNU General Public License, version 3") == [("gpl", 0, 6)]
     assert spans("GNU General Public License as published by the Free Software Foundation, either version 2 or") == [("gpl", 0, 14)]
     assert spans("GNU General Public License, any version") == []
+    for name, label in {"Lesser": "lgpl", "Affero": "agpl"}.items():
+        assert spans(f"GNU {name} General Public License, version 3") == [(label, 0, 7)]
+    assert spans("Creative Commons Attribution-NonCommercial 4.0 International License") == [("cc-by-nc", 0, 8)]
+    assert spans("Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License") == []
     assert spans("under the MITlicense under the mitt license") == []
     for version in ("v. 2.0", "version 2.0"):
         assert spans(f"This file is subject to the terms of the Mozilla Public License, {version}.") == [("mpl-2", 3, 15)]
@@ -221,4 +274,6 @@ def test_urls_against_rules(spark):
     urls = [*cases, *cases]
     for row in found:
         assert (row.rule, row.verdict) == cases[urls[row.page_id]], urls[row.page_id]
+    deep = spark.createDataFrame([(1, "http://" + "a." * 200 + "net/" + "b/" * 200)], "page_id bigint, url string")
+    assert judge_urls(deep, rules).first().rule == "net/"
     assert judge_urls(pages.limit(0), rules).count() == 0 and judge_urls(pages, rules.limit(0)).where("rule is not null").count() == 0

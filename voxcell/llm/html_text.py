@@ -1,14 +1,15 @@
 """The main text of web pages by scoring the tree of a page.
 
-A page is parsed into a tree, and what is never main text by its tag, role or class is set aside. Each paragraph then
-passes points for its length and its commas on to its ancestors, fewer the farther they are. An ancestor loses the
-share of its text that lies in links. The best ancestor is the container of the article; siblings that
+A page is parsed into a tree, and what is never main text by its tag, role or class is set aside, however much text it
+holds. Each paragraph then passes points for its length and its commas on to its ancestors, half as many with each level. An
+ancestor loses the share of its text that lies in links. The best ancestor is the container of the article; siblings that
 read like text are kept with it.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -38,13 +39,22 @@ NOISE_WORDS = frozenset("""ad ads advert adverts advertisement advertising banne
     pagination popup promo promotion recommended related replies reply respond share sharing sidebar signup social sponsor
     sponsored subscribe subscription toolbar widget widgets""".split())
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+#: Of these, words that in an article's own parts name its headline.
+TOP_WORDS = frozenset("banner header masthead".split())
+#: Names such as ``has-sidebar`` tell how a page is laid out, not what an element is.
+LAYOUT_NAMES = re.compile(r"\b(?:has|with|no|without)[-_]\w+", re.IGNORECASE)
+#: Elements that stand once on a page, so what holds one of them wraps the page, whatever it is called.
+LANDMARKS = frozenset("main nav h1".split())
+#: Deeper elements become siblings, as in browsers. Only pages with unclosed tags get there.
+DEEPEST = 512
 
 
 class Node:
-    __slots__ = ("tag", "attrs", "parent", "items", "closed", "noise", "size", "linked", "score")
+    __slots__ = ("tag", "attrs", "parent", "depth", "items", "closed", "noise", "size", "linked", "score")
 
     def __init__(self, tag: str, attrs: dict[str, str | None], parent: Node | None):
         self.tag, self.attrs, self.parent = tag, attrs, parent
+        self.depth = parent.depth + 1 if parent else 0
         self.items: list[Node | str] = []
         self.closed = self.noise = False
         self.size = self.linked = self.score = 0.0
@@ -66,15 +76,25 @@ class TreeParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.open = Node("", {}, None)
         self.nodes: list[Node] = []  # in page order
+        self.n_open: Counter[str] = Counter()  # open elements by tag
+        self.flattened: Counter[str] = Counter()  # of those too deep to be opened
+
+    def _leave(self, node: Node) -> None:
+        """End ``node`` and all open elements inside it."""
+        while self.open is not node.parent:
+            self.n_open[self.open.tag] -= 1
+            self.open = self.open.parent
 
     def _close(self, kinds: set[str], within: set[str] | frozenset[str]) -> None:
+        if not any(self.n_open[kind] for kind in kinds):
+            return
         node = self.open
         while node.parent and node.tag not in kinds:
             if node.tag in within:
                 return
             node = node.parent
         if node.parent:
-            self.open = node.parent
+            self._leave(node)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ENDS:
@@ -84,50 +104,60 @@ class TreeParser(HTMLParser):
         node = Node(tag, dict(attrs), self.open)
         self.open.items.append(node)
         self.nodes.append(node)
-        if tag not in VOID:
+        if tag in VOID:
+            return
+        if node.depth > DEEPEST:
+            self.flattened[tag] += 1
+        else:
+            self.n_open[tag] += 1
             self.open = node
 
     def handle_endtag(self, tag: str) -> None:
-        node = self.open
-        while node.parent and node.tag != tag:
-            node = node.parent
-        if node.parent:
+        if self.flattened[tag]:
+            self.flattened[tag] -= 1
+        elif self.n_open[tag]:
+            node = self.open
+            while node.tag != tag:
+                node = node.parent
             node.closed = True
-            self.open = node.parent
+            self._leave(node)
 
     def handle_data(self, data: str) -> None:
         self.open.items.append(data)
 
 
-def _named_noise(node: Node) -> bool:
-    named = f"{node.attrs.get('class') or ''} {node.attrs.get('id') or ''}"
-    return not NOISE_WORDS.isdisjoint(word.lower() for word in WORDS.findall(named))
+def _named_noise(node: Node, allowed: frozenset[str] = frozenset()) -> bool:
+    named = LAYOUT_NAMES.sub("", f"{node.attrs.get('class') or ''} {node.attrs.get('id') or ''}")
+    return not (NOISE_WORDS - allowed).isdisjoint(word.lower() for word in WORDS.findall(named))
 
 
-def _mark_noise(parser: TreeParser) -> set[Node]:
-    """Mark what is set aside. Returns the page's main element with all that hold it.
+def _mark_noise(parser: TreeParser) -> None:
+    """Mark what is set aside.
 
-    These are kept whatever they are called, and so is an element that holds most of the text: its
-    name tells how a page is laid out. An element that should be set aside by its tag but was never closed is kept if it
-    swallowed the main element.
+    Kept are, whatever they are called, the page's main element and the body with all that holds them, and what wraps a
+    landmark. A form around these is only a wrapper; its controls are set aside. An element that should be set aside by its tag
+    but was never closed is kept if it swallowed the main element.
     """
-    nodes, length = parser.nodes, {}
-    for node in reversed(nodes):  # children before parents
-        own = sum(len(x) if isinstance(x, str) else length[x] for x in node.items)
-        length[node] = 0 if node.tag in NOISE_TAGS and node.closed else own
-    most = 0.7 * sum(len(x) if isinstance(x, str) else length[x] for x in parser.root.items)
-    main = next((n for n in nodes if n.tag == "main"), None) or next(
-        (n for n in nodes if n.tag == "article" and not any(map(_named_noise, [n, *n.above()]))), None)
+    nodes, wraps, aside = parser.nodes, set(), set()
+    for node in nodes:  # parents before children
+        if node.parent in aside or _named_noise(node) and node.tag not in ("html", "body"):
+            aside.add(node)
+    for node in reversed(nodes):
+        if node.tag in LANDMARKS or node in wraps:
+            wraps.add(node.parent)
+    main = next((n for n in nodes if n.tag == "main"), None) or next((n for n in nodes if n.tag == "article" and n not in aside), None)
     holds_main = {main, *main.above()} if main else set()
     for node in nodes:
+        inside = node.parent.tag == "article" or node.parent in holds_main and node.parent.tag == "main"
         if node.parent.noise:
             node.noise = True
+        elif node in holds_main and not (node.tag in NOISE_TAGS and node.closed and node.tag != "form"):
+            continue
         elif node.tag in NOISE_TAGS:
-            node.noise = node.closed or node not in holds_main
-        elif node not in holds_main and node.tag not in ("html", "body"):
+            node.noise = not (node.tag == "header" and inside or node.tag == "form" and node in wraps)
+        elif node.tag not in ("html", "body"):
             node.noise = ("hidden" in node.attrs or (node.attrs.get("role") or "").lower() in NOISE_ROLES
-                          or length[node] <= most and _named_noise(node))
-    return holds_main
+                          or node not in wraps and _named_noise(node, TOP_WORDS if inside else frozenset()))
 
 
 def _blocks(node: Node) -> list[str]:
@@ -165,35 +195,39 @@ def _measure(nodes: list[Node]) -> None:
         own = "".join(x for x in node.items if isinstance(x, str)).strip()
         node.size += len(own)
         node.linked = node.size if node.tag == "a" else node.linked + 0.0
-        block = node if node.tag in BLOCK else next((n for n in node.above() if n.tag in BLOCK), None)
-        if own and block:
-            points = min(len(own) / 100, 3) + own.count(",") + 1
-            for level, above in enumerate([block, *block.above()] if block.tag != "p" else block.above()):
-                above.score += points / (level + 1)
-        if node.parent:
-            node.parent.size += node.size
-            node.parent.linked += node.linked
+        node.score += min(len(own) / 100, 3) + own.count(",") + 1 if own else 0
+        node.parent.size += node.size
+        node.parent.linked += node.linked
+        if node.tag == "p" or node.tag not in BLOCK:  # these hand everything to what holds them
+            node.parent.score += node.score
+            node.score = 0.0
+        else:
+            node.parent.score += node.score / 2
 
 
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, joined by line ends; empty if the page has no text.
 
-    Left out are menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles, reader comments
-    and lists of links.
+    Left out are menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments. Lists of links
+    are left out beside an article, as menus without a name, but kept inside it, like its sources. Time grows in proportion to
+    the page, also if no tag is ever closed.
     """
     parser = TreeParser()
     parser.feed(html or "")
     parser.close()
-    nodes, holds_main = parser.nodes, _mark_noise(parser)
-    _measure(nodes)
-    for node in nodes:  # menus without a name
-        if node.tag in ("ul", "ol", "div", "section", "table") and node.linked > 0.5 * node.size and node not in holds_main:
-            node.noise = True
-    best = max((n for n in nodes if not n.noise and n.tag in BLOCK and n.size),
+    _mark_noise(parser)
+    _measure(parser.nodes)
+    best = max((n for n in parser.nodes if not n.noise and n.tag in BLOCK and n.size),
                key=lambda n: n.score * (1 - n.linked / n.size), default=parser.root)
+    while not best.closed and best.parent and best.parent.tag in BLOCK - {"body", "html"}:
+        best = best.parent  # without an end tag, an element begins in the middle of the text that it seems to hold
     container = next((n for n in [best, *best.above()] if n.tag in ("article", "main")), None)
-    if container or not best.parent:
-        return "\n".join(_blocks(container or best))
+    if container:
+        return "\n".join(_blocks(container))
+    if best.tag in ("body", "html", "") or not best.parent:
+        for node in best.children():  # menus without a name
+            node.noise = node.tag in ("ul", "ol", "div", "section", "table") and node.linked > 0.5 * node.size and node.size < best.size
+        return "\n".join(_blocks(best))
     reads = [n for n in best.parent.children() if n is best or n.size and n.linked < 0.25 * n.size and (
         n.score >= 0.2 * best.score or n.tag in HEADINGS or n.tag in ("p", "pre", "blockquote", "ul", "ol", "table"))]
     return "\n".join(block for node in reads for block in _blocks(node))

@@ -17,7 +17,11 @@ NOTICES = {
         "GNU General Public License <<optional>>as published by the Free Software Foundation<<end>> <<optional>>either<<end>>"
         " version <<any 1-1>>",
     ],
-    "lgpl": ["GNU <<any 1-1>> General Public License <<any 0-8>> version <<any 1-1>>"],
+    "lgpl": [
+        "GNU Lesser General Public License <<any 0-8>> version <<any 1-1>>",
+        "GNU Library General Public License <<any 0-8>> version <<any 1-1>>",
+    ],
+    "agpl": ["GNU Affero General Public License <<any 0-8>> version <<any 1-1>>"],
     "mpl-2": [
         "subject to the terms of the Mozilla Public License, v 2.0",
         "subject to the terms of the Mozilla Public License, version 2.0",
@@ -27,7 +31,11 @@ NOTICES = {
         " with the License. You may obtain a copy of the License at <<any 1-12>> Unless required by applicable law or agreed"
         " to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS",
     ],
-    "cc-by-nc": ["Creative Commons Attribution-NonCommercial <<any 0-4>> License"],
+    "cc-by-nc": [
+        "Creative Commons Attribution-NonCommercial <<optional>>2.0<<end>> <<optional>>2.5<<end>> <<optional>>3.0<<end>>"
+        " <<optional>>4.0<<end>> <<optional>>Generic<<end>> <<optional>>Unported<<end>> <<optional>>International<<end>>"
+        " <<optional>>Public<<end>> License",
+    ],
     "mit": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
         " documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation"

@@ -10,6 +10,7 @@ dimensions and centred by language, so that a topic is what sets a text apart wi
 
 from __future__ import annotations
 
+import warnings
 from zlib import crc32
 
 import numpy as np
@@ -88,8 +89,9 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
 
     ``cells`` has one column per margin and ``tokens``. A target table has ``level`` and ``target``, in any unit; levels
     without a target get no weight, and targets of levels without tokens are left out. A round fits one margin
-    after the other. Rounds end when less than ``tolerance`` of the weight moves, or after ``max_rounds``, which
-    happens only if no weights can meet all targets; the last margin is then met exactly.
+    after the other. Rounds end when less than ``tolerance`` of the weight moves, or after ``max_rounds``. That happens if no
+    weights can meet all targets, or if few cells are filled and weights move slowly. A warning then says
+    how much still moved; the last margin is met exactly.
     """
     cells = cells.where("tokens > 0").withColumn("weight", F.col("tokens").cast("double"))
     for margin, target in targets.items():
@@ -114,6 +116,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
             previous.drop()
         if moved < tolerance:
             break
+    else:
+        warnings.warn(f"after {max_rounds} rounds {moved:.2%} of the weight still moves between the targets of {', '.join(targets)}")
     return table
 
 

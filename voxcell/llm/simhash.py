@@ -158,24 +158,31 @@ def simhash_components(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     id belong to the component of their fingerprint but never name one; if nothing else
     has that fingerprint, their ``component_id`` is null. Repeated rows stay. Other columns are not returned.
     """
-    prints = write_table(docs.select(F.col(id_col).alias("id"),
+    return _with_components(docs, id_col, text_col, shingle_words, max_bits).select(
+        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _with_components(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_bits: int) -> DataFrame:
+    """``id``, ``print``, ``component_id`` and a hash of the ``text`` for every row of ``docs``."""
+    prints = write_table(docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"),
                                      fingerprint_column(F.col(text_col), shingle_words).alias("print")), "prints").rows
     distinct = prints.groupBy("print").agg(F.min("id").alias("id"))
     linked = connected_components(link_fingerprints(distinct.where("id is not null"), max_bits))
     named = distinct.join(linked, distinct.id == linked.node, "left").select(
         "print", F.coalesce("component", "id").alias("component_id"))
-    return prints.join(named, "print").select(
-        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    return prints.join(named, "print")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3,
                          max_bits: int = 2) -> DataFrame:
     """The rows of ``docs`` without near-duplicates: of each component the document with the smallest id.
 
-    All columns stay. Of rows that repeat an id one is kept. Rows with a null id
-    cannot be told apart by id, so they all stay.
+    All columns stay. Rows that repeat an id are one document if their fingerprints are equal, else each stays that has its
+    component's name. Rows with a null id cannot be told apart by id, so they all stay.
     """
-    found = simhash_components(docs, id_col, text_col, shingle_words, max_bits)
-    first = found.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    kept = docs.join(first, id_col, "left_semi").dropDuplicates([id_col])
+    found = _with_components(docs, id_col, text_col, shingle_words, max_bits).where(F.col("id") == F.col("component_id"))
+    first = found.groupBy("id", "print").agg(F.min("text").alias("text")).select(
+        F.col("id").alias("_first_id"), F.col("text").alias("_first_text"))
+    same = (F.col(id_col) == F.col("_first_id")) & (F.xxhash64(text_col) == F.col("_first_text"))
+    kept = docs.join(first, same, "left_semi").dropDuplicates([id_col, text_col])
     return kept.select(*docs.columns).union(docs.where(F.col(id_col).isNull()))

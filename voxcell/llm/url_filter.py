@@ -1,7 +1,7 @@
 """Judging URLs by a list of host and path rules.
 
 A rule names a host and the beginning of a path. It covers the host with all its subdomains. Each
-URL is expanded into its host suffixes combined with its path's folders; these expressions
+URL is expanded into its host suffixes combined with its path's folders, as deep as the rules go; these expressions
 meet the rules in an equi-join on the first bytes of their digests. Whole digests, and what the rule
 demands beyond the last folder, are then compared, and the longest rule wins.
 """
@@ -48,15 +48,21 @@ def prepare_rules(rules: DataFrame) -> DataFrame:
             .withColumn("prefix", F.substring("digest", 1, PREFIX_DIGITS)))
 
 
-def _expressions(host: Column, path: Column) -> Column:
-    """All pairs of a host suffix, at a dot, and a folder that the path lies in; the empty folder included."""
+def _depths(known: DataFrame) -> list[tuple[int, int]]:
+    """The numbers of host labels and folders that rules have. Few differ, however many rules there are."""
+    folder = _folder(F.col("rule_path"))
+    return [tuple(row) for row in known.select(F.size(F.split("rule_host", r"\.")),
+                                               F.length(folder) - F.length(F.replace(folder, F.lit("/"), F.lit("")))).distinct().collect()]
+
+
+def _expressions(host: Column, path: Column, depths: list[tuple[int, int]]) -> Column:
+    """Digests of the host suffixes, at a dot, with folders that the path lies in, as deep as rules are."""
     labels, parts = F.split(host, r"\."), F.split(path, "/")
-    hosts = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                        lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    folders = F.transform(F.sequence(F.lit(0), F.size(parts) - 1),
-                          lambda i: F.when(i == 0, "").otherwise(
-                              F.concat(F.array_join(F.slice(parts, 1, F.greatest(i, F.lit(1))), "/"), F.lit("/"))))
-    return F.flatten(F.transform(hosts, lambda h: F.transform(folders, lambda f: _digest(h, f))))
+    found = [F.when((F.size(labels) >= n_labels) & (F.size(parts) > n_folders),
+                    _digest(F.array_join(F.slice(labels, -n_labels, n_labels), "."),
+                            F.concat(F.array_join(F.slice(parts, 1, n_folders), "/"), F.lit("/")) if n_folders else F.lit("")))
+             for n_labels, n_folders in depths]
+    return F.array_compact(F.array(*found).cast("array<string>"))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url",
@@ -71,7 +77,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_
     parts = pages.select(id_col, host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"))
     distinct = parts.select("host", "path").distinct()
     known = prepare_rules(rules)
-    digests = _expressions(F.col("host"), F.col("path"))
+    digests = _expressions(F.col("host"), F.col("path"), _depths(known))
     expanded = distinct.select("host", "path", F.explode(
         F.array_distinct(F.transform(digests, lambda d: F.substring(d, 1, PREFIX_DIGITS)))).alias("prefix"))
     found = (expanded.join(known, "prefix")
