@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import struct
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from voxcell.operators import align as A
+from voxcell.operators import cells as C
 from voxcell.operators import render as RD
 from voxcell.operators import sheets as SH
 from voxcell.operators.features import merge_features
 from voxcell.plans.picture_jobs import PictureRun
+from voxcell.plans.sheet_files import draw_sheet
 from voxcell.sources import exports as X
 
 VOXEL_SCHEMA = ("CellId long, FOVId long, z int, y int, x int, in_nucleus boolean, in_membrane boolean, "
@@ -216,3 +220,45 @@ def test_values_with_one_file_name_are_not_mixed(spark, scratch_dir):
     pixels = np.frombuffer(bytes(image["data"]), np.uint8).reshape(image["height"], image["width"], 3)
     assert (image["height"], image["width"]) == (6, 3)
     assert pixels[0, 1].tolist() == [0, 0, 10] and pixels.sum() == 10
+
+
+def test_a_sheet_pixel_by_pixel():
+    tiles = pd.DataFrame({"height": [2, 2, None], "width": [1, 1, None], "rgb": [bytes(range(6)), bytes(range(10, 16)), None],
+                          "grid_row": [0, 1, 1], "grid_col": [1, 0, 1], "n_rows": 2, "n_cols": 2})
+    expected = np.zeros((4, 2, 3), np.uint8)
+    expected[0:2, 1], expected[2:4, 0] = [[0, 1, 2], [3, 4, 5]], [[10, 11, 12], [13, 14, 15]]
+    np.testing.assert_array_equal(draw_sheet(tiles), expected)
+    stretched = draw_sheet(tiles, fig_width=2, fig_height=1)
+    assert stretched.shape == (100, 200, 3)
+    np.testing.assert_array_equal(stretched[::25, ::100], expected)
+
+
+def test_pieces_of_masks(spark):
+    random.seed(1)
+    voxels, expected = [], {}
+    for cell in range(60):
+        places = {tuple(random.randrange(4) for _ in "zyx") for _ in range(random.choice([0, 5, 30]))}
+        winding = {(0, 0, n) for n in range(50)} | {(0, 1, 49)} | {(0, 2, n) for n in range(50)}
+        left = set(winding if cell == 0 else places)
+        voxels += [(cell, *at, False, True) for at in left] + [(cell, 9, 9, 9, True, False)]
+        sizes = []
+        while left:  # plain search from voxel to voxel
+            reach, size = [left.pop()], 0
+            while reach:
+                at, size = reach.pop(), size + 1
+                near = {tuple(v + step * (i == axis) for i, v in enumerate(at)) for axis in range(3) for step in (-1, 1)} & left
+                left -= near
+                reach += near
+            sizes.append(size)
+        expected[cell] = (1, len(sizes), 1, max(sizes, default=0))
+    table = spark.createDataFrame(voxels, "CellId long, z int, y int, x int, in_nucleus boolean, in_membrane boolean")
+    assert {r["CellId"]: tuple(r)[1:] for r in C.mask_pieces(table).collect()} == expected
+
+
+def test_inconsistent_fields_stop_a_strict_run(spark, data_root):
+    run = PictureRun(spark, f"{data_root}/sf0.001", strict=True)
+    first = run.manifest.where("FOVId IS NOT NULL").select("FOVId").first()[0]
+    with pytest.raises(ValueError, match="WellName.*PlateId|PlateId.*WellName"):
+        changed = F.when(F.col("FOVId") == first, F.col("CellId").cast("string"))
+        run.manifest = run.manifest.withColumns({c: F.coalesce(changed, F.col(c)) for c in ("PlateId", "WellName")})
+        run.standardized

@@ -9,6 +9,8 @@ voxel.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -229,6 +231,63 @@ def label_consistency(fovs: DataFrame, manifest: DataFrame, image_files: DataFra
                                  for c in ("n_listed", "n_present", "n_listed_absent", "n_unlisted")])
 
 
+def cell_contacts(cell_voxels: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Pairs of cells of a field whose membrane masks share voxel faces.
+
+    ``shapes`` gives each cell's ``cell_faces``. Every voxel meets its three forward neighbours, so no two cells are compared as
+    a whole. Where masks overlap, a face counts once all the same. Returns (FOVId, cell_a, cell_b, n_faces, share_a, share_b).
+    """
+    base = cell_voxels.filter("in_membrane").select("FOVId", "CellId", "z", "y", "x")
+    steps = F.array(*[F.struct(F.lit(along).alias("along"), *[(F.col(a) + int(a == along)).alias(a) for a in "zyx"]) for along in "zyx"])
+    ahead = base.select("FOVId", F.col("CellId").alias("other"), F.inline(steps))
+    pairs = (ahead.join(base, ["FOVId", "z", "y", "x"]).filter(F.col("other") != F.col("CellId"))
+             .select("FOVId", F.least("other", "CellId").alias("cell_a"), F.greatest("other", "CellId").alias("cell_b"), "along", "z", "y", "x")
+             .distinct().groupBy("FOVId", "cell_a", "cell_b").agg(F.count(F.lit(1)).alias("n_faces")))
+    for side in "ab":
+        faces = shapes.select(F.col("CellId").alias(f"cell_{side}"), F.col("cell_faces").alias(f"faces_{side}"))
+        pairs = pairs.join(faces, f"cell_{side}")
+    return pairs.select("FOVId", "cell_a", "cell_b", "n_faces", (F.col("n_faces") / F.col("faces_a")).alias("share_a"),
+                        (F.col("n_faces") / F.col("faces_b")).alias("share_b"))
+
+
+def _pieces(mask: pd.DataFrame) -> tuple[int, int]:
+    """The number of pieces that faces hold together, and the voxels of the largest."""
+    if not len(mask):
+        return 0, 0
+    at = mask.to_numpy(np.int64)
+    at = at - at.min(0)
+    _, height, width = at.max(0) + 2  # a gap behind each row and plane keeps their ends apart
+    place = np.sort((at[:, 0] * height + at[:, 1]) * width + at[:, 2])
+    links = [np.intersect1d(place, place - step, assume_unique=True, return_indices=True)[1:] for step in (1, width, width * height)]
+    a, b = (np.concatenate(ends) for ends in zip(*links))
+    piece, before = np.arange(len(place)), None
+    while before is None or (piece != before).any():
+        before = piece.copy()
+        low = np.minimum(piece[a], piece[b])
+        np.minimum.at(piece, piece[a], low)  # a piece takes the lowest name next to it, then names are followed to their end
+        np.minimum.at(piece, piece[b], low)
+        while (piece[piece] != piece).any():
+            piece = piece[piece]
+    sizes = np.bincount(piece)
+    return int((sizes > 0).sum()), int(sizes.max())
+
+
+def mask_pieces(cell_voxels: DataFrame) -> DataFrame:
+    """Per cell: the number of separate pieces of its nucleus and membrane masks, and the size of the largest piece.
+
+    Voxels belong together if they share a face. A group is one cell.
+    """
+    def count(pdf: pd.DataFrame) -> pd.DataFrame:
+        row = {"CellId": pdf["CellId"].iloc[0]}
+        for mask in ("nucleus", "membrane"):
+            row[f"{mask}_pieces"], row[f"{mask}_largest"] = _pieces(pdf.loc[pdf[f"in_{mask}"], ["z", "y", "x"]])
+        return pd.DataFrame([row])
+
+    kind = cell_voxels.schema["CellId"].dataType.simpleString()
+    return cell_voxels.select("CellId", "z", "y", "x", "in_nucleus", "in_membrane").groupBy("CellId").applyInPandas(
+        count, f"CellId {kind}, nucleus_pieces bigint, membrane_pieces bigint, nucleus_largest bigint, membrane_largest bigint")
+
+
 def cut_off_cells(cell_voxels: DataFrame, sizes: DataFrame) -> DataFrame:
     """Cells whose membrane mask touches the edge of its image, with the voxels on each kind of edge.
 

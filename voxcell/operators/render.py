@@ -206,15 +206,6 @@ def sheet_pixels(layout: DataFrame, pixels: DataFrame, box: DataFrame) -> DataFr
                     "r", "g", "b")
 
 
-def sheet_canvas(layout: DataFrame, box: DataFrame) -> DataFrame:
-    """(column_name, value, page, height, width) of every sheet's canvas."""
-    per = layout.groupBy("column_name", "value", "page").agg(
-        F.max("n_rows").alias("n_rows"), F.max("n_cols").alias("n_cols"))
-    j = per.crossJoin(F.broadcast(picture_size(box)))
-    return j.select("column_name", "value", "page", (F.col("n_rows") * F.col("tile_h")).alias("height"),
-                    (F.col("n_cols") * F.col("tile_w")).alias("width"))
-
-
 def canvas_inches(n_cells: int) -> tuple[float, float]:
     """Default sheet size in inches: 7 per grid column wide and 5 per grid row high."""
     cols = int(math.floor(math.sqrt(n_cells) + 0.5))

@@ -16,6 +16,8 @@ from voxcell.operators import cells as C
 from voxcell.operators import images as I
 from voxcell.operators import summaries as Q
 from voxcell.plans.inputs import Run
+from voxcell.session import export_root
+from voxcell.sources.manifest_io import save_table
 
 
 class ImageRun(Run):
@@ -72,12 +74,16 @@ class ImageRun(Run):
         return C.mask_channels(self.cell_voxels.join(same, "FOVId", "left_semi"), sel)
 
 
-def image_errors(spark: SparkSession, root: str) -> DataFrame:
-    return ImageRun(spark, root).errors
+def image_errors(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Fields whose images cannot be read, with the reason; also written to ``out_dir/image_errors``."""
+    return save_table(ImageRun(spark, root).errors, f"{out_dir or export_root(spark)}/image_errors")
 
 
-def select_channels(spark: SparkSession, root: str) -> DataFrame:
-    return ImageRun(spark, root).selected
+def select_channels(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Four channels of every readable field; the others go to ``out_dir/image_errors`` with the reason."""
+    run = ImageRun(spark, root)
+    run.errors = save_table(run.errors, f"{out_dir or export_root(spark)}/image_errors")
+    return run.selected
 
 
 def stack_fov_channels(spark: SparkSession, root: str) -> DataFrame:
@@ -151,6 +157,17 @@ def cut_off_cells(spark: SparkSession, root: str) -> DataFrame:
     return C.cut_off_cells(run.cell_voxels, run.membrane_sizes)
 
 
+def cell_contacts(spark: SparkSession, root: str) -> DataFrame:
+    """Cells of a field that touch, with the area they share: neighbourhoods, and cells split by mistake."""
+    run = ImageRun(spark, root)
+    return C.cell_contacts(run.cell_voxels, C.shape_unaligned(run.cell_voxels))
+
+
+def mask_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Separate pieces of each cell's masks: broken segmentations and divided nuclei."""
+    return C.mask_pieces(ImageRun(spark, root).cell_voxels)
+
+
 def cell_shape_unaligned(spark: SparkSession, root: str) -> DataFrame:
     return C.shape_unaligned(ImageRun(spark, root).cell_voxels)
 

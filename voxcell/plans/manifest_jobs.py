@@ -14,21 +14,23 @@ from voxcell.operators import resume as R
 from voxcell.operators import validation as V
 from voxcell.plans.inputs import Run, manifest
 from voxcell.plans.prepare import register_raw
+from voxcell.session import export_root
 from voxcell.sources import tables as S
+from voxcell.sources.manifest_io import save_table
 
 # Output folder named in artifact paths when the caller gives none.
 DEFAULT_OUT_DIR = "results"
 
 
 def prepare_manifest(spark: SparkSession, root: str, sample: float = 1.0,
-                     seed: int = 0) -> DataFrame:
-    """The cell manifest: deduplicated, enriched, renamed and trimmed."""
-    return manifest(spark, root, sample=sample, seed=seed)
+                     seed: int = 0, out_dir: str | None = None) -> DataFrame:
+    """The cell manifest: deduplicated, enriched, renamed, trimmed and written to ``out_dir/manifest``."""
+    return save_table(manifest(spark, root, sample=sample, seed=seed), f"{out_dir or export_root(spark)}/manifest")
 
 
-def register_raw_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """The manifest accepted as a run's first dataset after the column check."""
-    return register_raw(manifest(spark, root))
+def register_raw_manifest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The manifest accepted as a run's first dataset after the column check, written to ``out_dir/raw``."""
+    return save_table(register_raw(manifest(spark, root)), f"{out_dir or export_root(spark)}/raw")
 
 
 def check_required_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -73,9 +75,9 @@ def dedupe_cells(spark: SparkSession, root: str) -> DataFrame:
     return kept.select(*lead, *[c for c in kept.columns if c not in lead])
 
 
-def quarantine_bad_cells(spark: SparkSession, root: str) -> DataFrame:
-    """Cells no per-cell step can process, each with its first reason."""
-    return Run(spark, root).quarantine
+def quarantine_bad_cells(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Cells no per-cell step can process, each with its first reason; also written to ``out_dir/quarantine``."""
+    return save_table(Run(spark, root).quarantine, f"{out_dir or export_root(spark)}/quarantine")
 
 
 def attach_step_results(spark: SparkSession, root: str) -> DataFrame:

@@ -7,35 +7,22 @@ cell or by sheet; files are written from executors by grouped kernels.
 
 from __future__ import annotations
 
-import uuid
 from functools import cached_property
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from voxcell.functions.columns import ARTIFACTS, SHEET_FOLDER, id_text, sheet_file_name
+from voxcell.functions.columns import ARTIFACTS, id_text
 from voxcell.operators import render as RD
 from voxcell.operators import sheets as SH
 from voxcell.plans.feature_jobs import FeatureRun
+from voxcell.plans.sheet_files import RESULT_SCHEMA, finish_sheets, pack_pictures, write_pictures, write_sheets, written
 from voxcell.plans.standardize_jobs import CHANNELS
-from voxcell.session import checkpoint_root
+from voxcell.session import export_root
 from voxcell.sources import exports as X
 
-RESULT_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType()), T.StructField("id", T.StringType()),
-    T.StructField("path", T.StringType()), T.StructField("n_bytes", T.LongType()),
-    T.StructField("error", T.StringType())])
-
-
-def export_root(spark: SparkSession) -> str:
-    """A fresh output folder under the folder named by ``spark.checkpoint.dir``, which must be set."""
-    base = checkpoint_root(spark)
-    base = base[len("file:"):] if base.startswith("file:") and not base.startswith("file://") else base
-    return f"{base.rstrip('/')}/voxcell-exports/{uuid.uuid4().hex}"
-
 
 class PictureRun(FeatureRun):
     """A :class:`FeatureRun` that also derives crops, pictures and sheets."""
@@ -79,56 +66,18 @@ class PictureRun(FeatureRun):
         return RD.sheet_pixels(self.layout, self.pictures, self.box)
 
     # exports -------------------------------------------------------------
+    @cached_property
+    def packed_pictures(self) -> DataFrame:
+        """Both pictures of every cell, one row each; files and sheets are made from these."""
+        return self._keep(pack_pictures(self.pictures, self.box), "packed_pictures")
+
     def export_pictures(self, out_dir: str) -> DataFrame:
         """Write both PNG pictures of every cell; one result row per file."""
-        size = RD.picture_size(self.box)
-        px = self.pictures.withColumn("id", id_text("CellId")).crossJoin(F.broadcast(size))
-        folders = {"all": ARTIFACTS["cell_image_2d_all"][0], "yx": ARTIFACTS["cell_image_2d_yx"][0]}
-
-        def write(pdf: pd.DataFrame) -> pd.DataFrame:
-            view, ident = pdf["view"].iloc[0], pdf["id"].iloc[0]
-            path = f"{out_dir}/{folders[view]}/{ident}.png"
-            h = int(pdf["tile_h" if view == "all" else "top_h"].iloc[0])
-            w = int(pdf["tile_w" if view == "all" else "top_w"].iloc[0])
-            try:
-                n = X.write_atomically(path, X.png_bytes(X.dense_rgb(pdf, h, w)))
-                return pd.DataFrame([{"kind": f"picture_{view}", "id": ident, "path": path,
-                                      "n_bytes": n, "error": None}])
-            except Exception as exc:  # a failed file becomes an error row
-                return pd.DataFrame([{"kind": f"picture_{view}", "id": ident, "path": None,
-                                      "n_bytes": None, "error": f"{type(exc).__name__}: {exc}"}])
-
-        cols = ["id", "view", "row", "col", "r", "g", "b", "tile_h", "tile_w", "top_h", "top_w"]
-        return px.select(*cols).groupBy("id", "view").applyInPandas(write, RESULT_SCHEMA)
+        return write_pictures(self.packed_pictures, out_dir)
 
     def export_sheets(self, out_dir: str) -> DataFrame:
         """Write every contact sheet as a PNG with the tile captions as text entries."""
-        key = ["column_name", "value", "page"]
-        captions = self.layout.join(SH.captions(self.layout), "CellId").groupBy(*key).agg(
-            F.concat_ws("\n", F.sort_array(F.collect_list(
-                F.concat(F.lpad(F.col("slot").cast("string"), 6, "0"), F.lit(" "), F.col("caption")))))
-            .alias("captions"))
-        name = sheet_file_name(F.col("column_name"), F.col("value"), F.col("page"))
-        # Values such as "a b" and "a-b" share a file name: the first gets the file, the others are errors.
-        owner = F.min("value").over(Window.partitionBy("file"))
-        sheets = RD.sheet_canvas(self.layout, self.box).join(captions, key).withColumn("file", name).withColumn(
-            "owner", owner)
-        # One row per sheet carries its size and captions; the pixel rows need neither.
-        rows = sheets.unionByName(self.sheet_pixels, allowMissingColumns=True)
-
-        def write(pdf: pd.DataFrame) -> pd.DataFrame:
-            sheet = pdf[pdf["file"].notna()].iloc[0]
-
-            def encode():
-                if sheet["owner"] != sheet["value"]:
-                    raise ValueError(f"{sheet['value']!r} has the same file name as {sheet['owner']!r}")
-                pixels = pdf[pdf["file"].isna()].astype({"row": int, "col": int})
-                rgb = X.dense_rgb(pixels, int(sheet["height"]), int(sheet["width"]))
-                return X.png_bytes(rgb, {"Captions": sheet["captions"]})
-
-            return pd.DataFrame([written("sheet", sheet["file"], f"{out_dir}/{SHEET_FOLDER}/{sheet['file']}", encode)])
-
-        return rows.groupBy(*key).applyInPandas(write, RESULT_SCHEMA)
+        return write_sheets(self.layout, self.packed_pictures, out_dir)
 
     def export_fields(self, out_dir: str, only: DataFrame | None = None) -> DataFrame:
         """Write each standardized FOV (those in ``only``, if given) as a float OME-TIFF; one result row per file."""
@@ -165,15 +114,6 @@ class PictureRun(FeatureRun):
         return records.mapInPandas(write, RESULT_SCHEMA)
 
 
-def written(kind: str, ident: str, path: str, encode) -> dict:
-    """Write the bytes that ``encode()`` returns; the file's result row, with the error of a failed one."""
-    row = {"kind": kind, "id": ident, "path": None, "n_bytes": None, "error": None}
-    try:
-        return row | {"n_bytes": X.write_atomically(path, encode()), "path": path}
-    except Exception as exc:  # a failed file becomes an error row
-        return row | {"error": f"{type(exc).__name__}: {exc}"}
-
-
 def write_stacks(rows: DataFrame, kind: str, out_dir: str, dtype, pixel_sizes) -> DataFrame:
     """Write one OME-TIFF per ``id`` from voxel rows that carry the volume's size (n_z, n_y, n_x)."""
     folder, suffix = ARTIFACTS[kind]
@@ -257,7 +197,6 @@ def export_standardized_stacks(spark: SparkSession, root: str, out_dir: str | No
     return _run(spark, root).export_stacks(out_dir or export_root(spark))
 
 
-
 def write_diagnostic_sheets(spark: SparkSession, root: str, out_dir: str, metadata=("FOVId",),
                             max_cells: int = SH.DEFAULT_MAX_CELLS) -> DataFrame:
     """The sheets step on its own: draw and write every sheet, its list and its errors.
@@ -269,10 +208,4 @@ def write_diagnostic_sheets(spark: SparkSession, root: str, out_dir: str, metada
     """
     run = _run(spark, root, metadata=metadata, max_cells=max_cells)
     SH.group_values(run.manifest, list(metadata))
-    written = run.export_sheets(out_dir)
-    written.write.mode("overwrite").parquet(f"{out_dir}/sheet_files")
-    files = spark.read.parquet(f"{out_dir}/sheet_files")
-    files.filter(F.col("error").isNotNull()).select("id", "error").write.mode("overwrite").json(
-        f"{out_dir}/sheet_errors")
-    SH.sheet_list(run.layout, out_dir).write.mode("overwrite").parquet(f"{out_dir}/sheets")
-    return spark.read.parquet(f"{out_dir}/sheets")
+    return finish_sheets(run.layout, run.packed_pictures, out_dir)

@@ -23,6 +23,7 @@ from voxcell.operators import images as I
 from voxcell.operators import normalize as N
 from voxcell.operators import resample as RS
 from voxcell.operators import stencils as ST
+from voxcell.operators.validation import check_constant_per_key
 from voxcell.plans.image_jobs import ImageRun
 
 LABELS = ["nucleus_segmentation", "membrane_segmentation"]
@@ -49,9 +50,9 @@ class StandardizeRun(ImageRun):
     """An :class:`ImageRun` that also derives the standardized volumes."""
 
     def __init__(self, spark: SparkSession, root: str, current=I.DEFAULT_CURRENT,
-                 desired=I.DEFAULT_DESIRED, **kw):
+                 desired=I.DEFAULT_DESIRED, strict: bool = False, **kw):
         super().__init__(spark, root, **kw)
-        self.current, self.desired = current, desired
+        self.current, self.desired, self.strict = current, desired, strict
 
     @cached_property
     def sizes(self) -> DataFrame:
@@ -90,15 +91,20 @@ class StandardizeRun(ImageRun):
 
     @cached_property
     def standardized(self) -> DataFrame:
-        """The six-channel volume of every readable FOV, written once per job."""
+        """The six-channel volume of every readable FOV, written once per job.
+
+        Fields whose cells disagree on a field-level column are left out; with ``strict`` they raise ``ValueError``.
+        """
+        if self.strict:
+            check_constant_per_key(self.manifest)
         normalized = N.normalize_all(self.resampled_intensity)
         return self._keep(stack(normalized, self.resampled_labels), "standardized")
 
 
 def standardize_fovs(spark: SparkSession, root: str, current=I.DEFAULT_CURRENT,
-                     desired=I.DEFAULT_DESIRED) -> DataFrame:
-    """Six-channel standardized voxels of every readable FOV."""
-    return StandardizeRun(spark, root, current, desired).standardized
+                     desired=I.DEFAULT_DESIRED, strict: bool = False) -> DataFrame:
+    """Six-channel standardized voxels of every readable FOV; with ``strict``, inconsistent fields stop the job."""
+    return StandardizeRun(spark, root, current, desired, strict).standardized
 
 
 def resample_intensity(spark: SparkSession, root: str, current=I.DEFAULT_CURRENT,

@@ -68,6 +68,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def export_root(spark: SparkSession) -> str:
+    """A fresh output folder under the folder named by ``spark.checkpoint.dir``, which must be set."""
+    base = checkpoint_root(spark)
+    base = base[len("file:"):] if base.startswith("file:") and not base.startswith("file://") else base
+    return f"{base}/voxcell-exports/{uuid.uuid4().hex}"
+
+
 def materialize_if_configured(df: DataFrame, name: str = "stage") -> DataFrame:
     """:func:`materialize` when a shared checkpoint folder is set, else ``df`` as is.
 

@@ -54,6 +54,12 @@ def write_manifest(df: DataFrame, path: str, fmt: str = "parquet",
     return path
 
 
+def save_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Write ``df`` to a folder that must not exist yet, and read it back, so that it is computed once."""
+    df.write.format(fmt).save(path)
+    return df.sparkSession.read.schema(df.schema).format(fmt).load(path)
+
+
 def write_errors(errors: DataFrame, path: str, mode: str = "overwrite") -> str:
     """Write an error list as JSON lines, one object per failed item."""
     errors.write.mode(mode).json(path)
