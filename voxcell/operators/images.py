@@ -1,10 +1,8 @@
 """Image-level operators: matching FOVs to their files, checking stored voxels,
 picking channels and stacking label and intensity channels.
 
-Raw voxels are the largest table. Every operator here filters on ``t = 0``
-and prunes columns so that both reach the Parquet scan, extracts the few
-integers it needs from the ``counts`` array before any shuffle, and reduces
-exact copies of a voxel row with map-side aggregation.
+Raw voxels are the largest table; channels are picked from them as packed planes
+(:mod:`voxcell.operators.planes`).
 """
 
 from __future__ import annotations
@@ -90,39 +88,18 @@ def timelapse_frames(raw_voxels: DataFrame, image_files: DataFrame) -> DataFrame
     return frames.join(image_files.select("image_id", "size_t"), "image_id", "left")
 
 
-def fov_voxel_table(fovs: DataFrame, image_files: DataFrame, raw_voxels: DataFrame) -> DataFrame:
-    """Per (FOVId, z, y, x) of each FOV's raw image at time 0: copies, defects and picked channels.
-
-    One shuffle of the raw voxels serves both the image checks and channel
-    selection: each row is reduced to the four integers its FOV's channel
-    indices pick plus a null flag and a wrong-length flag before the
-    shuffle, and copies of a voxel collapse in a map-side aggregate.
-    Returns (FOVId, z, y, x, n_null, n_bad, dna, membrane, structure, brightfield).
-    """
-    imgs = fovs.join(image_files.select(F.col("path").alias("SourceReadPath"), "image_id",
-                                        F.col("size_c").alias("_size_c")),
-                     "SourceReadPath", "inner").select("FOVId", "image_id", "_size_c", *ROLE_INDEX.values())
-    v = (raw_voxels.filter(F.col("t") == 0).select("image_id", "z", "y", "x", "counts")
-         .join(imgs, "image_id", "inner"))
-    flagged = v.select(
-        "FOVId", "z", "y", "x",
-        F.col("counts").isNull().cast("int").alias("_null"),
-        (F.col("counts").isNotNull() & (F.size("counts") != F.col("_size_c"))).cast("int").alias("_bad"),
-        *[element("counts", ROLE_INDEX[r]).alias(r) for r in ROLES])
-    return flagged.groupBy("FOVId", "z", "y", "x").agg(
-        F.sum("_null").alias("n_null"), F.sum("_bad").alias("n_bad"), *[F.max(r).alias(r) for r in ROLES])
+def image_errors(fovs: DataFrame, image_files: DataFrame, planes: DataFrame) -> DataFrame:
+    """(FOVId, reason) of every field whose images cannot be standardized.
 
-
-def image_errors_from_table(fovs: DataFrame, image_files: DataFrame, table: DataFrame) -> DataFrame:
-    """(FOVId, reason) from :func:`fov_voxel_table` and the image files' metadata.
+    ``planes`` has ``n_voxels``, ``n_null`` and ``n_bad`` for each plane of a field's raw image.
 
     Reasons, first one wins: ``no_image_file``, ``no_voxels``, ``corrupt``,
     ``incomplete``, ``channel_out_of_range``,
     ``segmentation_channel_out_of_range``.
     """
     imgs = fov_images(fovs, image_files)
-    stats = table.groupBy("FOVId").agg(
-        F.count(F.lit(1)).alias("n_voxels"), F.sum("n_null").alias("n_null"),
+    stats = planes.groupBy("FOVId").agg(
+        F.sum("n_voxels").alias("n_voxels"), F.sum("n_null").alias("n_null"),
         F.sum("n_bad").alias("n_bad_length")).withColumnRenamed("FOVId", "_sid")
     j = imgs.join(stats, F.col("FOVId") == F.col("_sid"), "left")
     expected = F.col("raw_size_z").cast("bigint") * F.col("raw_size_y") * F.col("raw_size_x")
@@ -146,29 +123,6 @@ def image_errors_from_table(fovs: DataFrame, image_files: DataFrame, table: Data
     return j.select("FOVId", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
-def image_errors(fovs: DataFrame, image_files: DataFrame, raw_voxels: DataFrame) -> DataFrame:
-    """(FOVId, reason) for every FOV whose images cannot be standardized."""
-    return image_errors_from_table(fovs, image_files, fov_voxel_table(fovs, image_files, raw_voxels))
-
-
-def selected_from_table(table: DataFrame, errors: DataFrame) -> DataFrame:
-    """(FOVId, z, y, x, dna, membrane, structure, brightfield) of FOVs without errors."""
-    return table.join(errors.select("FOVId"), "FOVId", "left_anti").select("FOVId", "z", "y", "x", *ROLES)
-
-
-def select_channels(fovs: DataFrame, image_files: DataFrame, raw_voxels: DataFrame,
-                    errors: DataFrame | None = None) -> DataFrame:
-    """(FOVId, z, y, x, dna, membrane, structure, brightfield) at time 0.
-
-    Each FOV's own channel indices pick the four intensities. FOVs listed in
-    ``errors`` (computed here when not given) contribute nothing.
-    """
-    table = fov_voxel_table(fovs, image_files, raw_voxels)
-    if errors is None:
-        errors = image_errors_from_table(fovs, image_files, table)
-    return selected_from_table(table, errors)
-
-
 def unpivot_roles(selected: DataFrame, roles=ROLES) -> DataFrame:
     """(FOVId, z, y, x, role, value): one row per voxel and channel role."""
     return selected.unpivot(["FOVId", "z", "y", "x"], list(roles), "role", "value")

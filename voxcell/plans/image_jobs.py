@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from voxcell.operators import cells as C
 from voxcell.operators import images as I
+from voxcell.operators import planes as P
 from voxcell.operators import summaries as Q
 from voxcell.plans.inputs import Run
 from voxcell.session import export_root
@@ -24,20 +25,23 @@ class ImageRun(Run):
     """A :class:`Run` with the image-level tables derived once per job."""
 
     @cached_property
-    def voxel_table(self) -> DataFrame:
-        """Per voxel of each FOV's raw image at time 0: defects and picked channels."""
-        return self._keep(I.fov_voxel_table(self.fovs, self.image_files, self.raw_voxels), "fov_voxels")
+    def planes(self) -> DataFrame:
+        """The planes of each field's raw image at time 0: defects and picked channels."""
+        return self._keep(P.field_planes(self.fovs, self.image_files, self.packed_planes), "field_planes")
 
     @cached_property
     def errors(self) -> DataFrame:
         """(FOVId, reason) of FOVs whose images cannot be standardized."""
-        return self._keep(I.image_errors_from_table(self.fovs, self.image_files, self.voxel_table),
-                          "image_errors")
+        return self._keep(I.image_errors(self.fovs, self.image_files, self.planes), "image_errors")
+
+    @property
+    def readable_planes(self) -> DataFrame:
+        return self.planes.join(self.errors.select("FOVId"), "FOVId", "left_anti")
 
     @property
     def selected(self) -> DataFrame:
         """Four intensity channels of every readable FOV at time 0."""
-        return I.selected_from_table(self.voxel_table, self.errors)
+        return P.unpack_planes(self.readable_planes, self.intensity_type)
 
     @property
     def same_grid(self) -> DataFrame:

@@ -25,6 +25,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voxcell.operators.planes import pack_planes
 from voxcell.operators.validation import (constant_column_violations, quarantine_reasons,
                                          split_status)
 from voxcell.plans.prepare import fov_manifest, prepare_manifest
@@ -39,6 +40,9 @@ FEW_IMAGES = 1000
 class Run:
     """The input tables of one folder and the cell-level tables derived from them."""
 
+    #: Spark type of raw intensities.
+    intensity_type = "int"
+
     def __init__(self, spark: SparkSession, root: str, sample: float = 1.0, seed: int = 0,
                  keep: bool = True, store: str | None = None):
         # Intermediate tables are written only where the cluster names a
@@ -79,6 +83,11 @@ class Run:
         voxels = S.read_raw_voxels(self.spark, self.root)
         return voxels if self.raw_images is None else voxels.filter(F.col("image_id").isin(self.raw_images))
 
+    @property
+    def packed_planes(self) -> DataFrame:
+        """Raw images as packed planes, see :mod:`voxcell.operators.planes`."""
+        return pack_planes(self.raw_voxels)
+
     @property
     def label_voxels(self) -> DataFrame:
         return S.read_label_voxels(self.spark, self.root)

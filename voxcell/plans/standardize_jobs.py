@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from voxcell.operators import images as I
 from voxcell.operators import normalize as N
+from voxcell.operators import planes as P
 from voxcell.operators import resample as RS
 from voxcell.operators import stencils as ST
 from voxcell.operators.validation import check_constant_per_key
@@ -31,11 +32,10 @@ CHANNELS = LABELS + I.ROLES
 
 
 def label_role_rows(fovs: DataFrame, image_files: DataFrame, label_voxels: DataFrame) -> DataFrame:
-    """(FOVId, role, z, y, x, label) of labelled voxels, with the label image's size."""
-    files = image_files.select("path", "image_id", "size_z", "size_y", "size_x")
-    wanted = I.label_images(fovs).join(files, "path", "inner").drop("path")
+    """(FOVId, role, z, y, x, label) of labelled voxels."""
+    wanted = I.label_images(fovs).join(image_files.select("path", "image_id"), "path", "inner").drop("path")
     v = label_voxels.select("image_id", "z", "y", "x", "labels").join(wanted, "image_id", "inner")
-    return v.select("FOVId", "role", "z", "y", "x", "size_z", "size_y", "size_x",
+    return v.select("FOVId", "role", "z", "y", "x",
                     I.element("labels", "channel").alias("label")).filter(F.col("label") > 0)
 
 
@@ -66,26 +66,22 @@ class StandardizeRun(ImageRun):
     def resampled_intensity(self) -> DataFrame:
         """(FOVId, z, y, x, dna, membrane, structure, brightfield) on the output grid.
 
-        Written once: normalization reads it for its statistics and again to
-        rescale every voxel.
+        Rows and columns are resampled within packed planes, z across them. Written once: normalization
+        reads it for its statistics and again to rescale every voxel.
         """
-        sel = self.selected.join(self.sizes.select("FOVId"), "FOVId", "left_semi")
-        axes = RS.changed_axes(self.current, self.desired)
-        if not axes:
-            out = sel.select("FOVId", "z", "y", "x", *[F.col(r).cast("double") for r in I.ROLES])
-        else:
-            out = RS.resample_linear(sel, self.sizes, I.ROLES, "FOVId", axes)
+        out = P.resample_planes(self.readable_planes, self.sizes)
+        if "z" in RS.changed_axes(self.current, self.desired):
+            out = RS.resample_linear(out, self.sizes, I.ROLES, "FOVId", "z")
         return self._keep(out, "resampled")
 
     @property
     def resampled_labels(self) -> DataFrame:
         """(FOVId, z, y, x, nucleus_segmentation, membrane_segmentation), labelled voxels only."""
-        rows = label_role_rows(self.fovs.join(self.sizes.select("FOVId"), "FOVId", "left_semi"),
-                               self.image_files, self.label_voxels)
-        shapes = (rows.select("FOVId", "role", "size_z", "size_y", "size_x").distinct()
-                  .join(self.sizes.select("FOVId", "out_z", "out_y", "out_x"), "FOVId", "inner"))
-        moved = RS.resample_nearest(rows.drop("size_z", "size_y", "size_x"), shapes, ["label"],
-                                    ["FOVId", "role"])
+        fovs = self.fovs.join(self.sizes.select("FOVId"), "FOVId", "left_semi")
+        rows = label_role_rows(fovs, self.image_files, self.label_voxels)
+        shapes = (I.label_images(fovs).join(self.image_files.select("path", "size_z", "size_y", "size_x"), "path")
+                  .join(self.sizes.select("FOVId", "out_z", "out_y", "out_x"), "FOVId"))
+        moved = RS.resample_nearest(rows, shapes, ["label"], ["FOVId", "role"])
         return moved.groupBy("FOVId", "z", "y", "x").agg(*[
             F.max(F.when(F.col("role") == c, F.col("label"))).alias(c) for c in LABELS])
 
