@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 import numpy as np
 import pytest
 
@@ -94,6 +96,12 @@ def test_planes_resample_like_voxel_rows(spark, out):
         assert got[at] == pytest.approx(values)
 
 
-def test_flat_areas_stay_flat():
-    for length in (1, 3, 7, 31):
-        assert (P.interpolate(np.full((23, 2), 1234.0), length, 0) == 1234.0).all()
+def test_whole_results_are_exact():
+    plane = np.random.default_rng(0).integers(0, 65536, (23, 17))
+    for height, width in ((1, 1), (3, 7), (31, 5), (45, 33)):
+        got = P.resize(plane.astype(float), height, width)
+        for y, x in np.ndindex(height, width):
+            (i, f), (j, g) = (divmod(Fraction(at * (n - 1), max(m - 1, 1)), 1) for at, n, m in ((y, 23, height), (x, 17, width)))
+            value = sum(a * b * int(plane[min(i + p, 22), min(j + q, 16)])
+                        for p, a in enumerate((1 - f, f)) for q, b in enumerate((1 - g, g)))
+            assert got[y, x] == float(value)

@@ -171,14 +171,20 @@ def unpack_planes(planes: DataFrame, kind: str = "int") -> DataFrame:
     return planes.mapInArrow(unpack, _voxel_schema(kind))
 
 
-def interpolate(plane: np.ndarray, length: int, axis: int) -> np.ndarray:
-    """Resample one axis linearly to ``length``, its end points mapped onto each other."""
-    last = plane.shape[axis] - 1
-    source = np.arange(length) * float(last) / (length - 1) if length > 1 else np.zeros(1)
-    below = np.floor(source).astype(int)
-    share = (source - below).reshape([-1 if a == axis else 1 for a in range(plane.ndim)])
-    start = plane.take(below, axis)
-    return start + (plane.take(np.minimum(below + 1, last), axis) - start) * share  # exact between equal values
+def resize(plane: np.ndarray, *shape: int) -> np.ndarray:
+    """Resample a plane linearly to ``shape``, the end points of each axis mapped onto each other.
+
+    Weights are whole numbers until one last division, so a result that is a whole number comes out as exactly that.
+    The background of a field is counted by whole numbers and would else depend on rounding.
+    """
+    parts = 1
+    for axis, length in enumerate(shape):
+        last, steps = plane.shape[axis] - 1, max(length - 1, 1)
+        below, share = np.divmod(np.arange(length) * last, steps)
+        share = share.reshape([-1 if a == axis else 1 for a in range(plane.ndim)])
+        plane = plane.take(below, axis) * (steps - share) + plane.take(np.minimum(below + 1, last), axis) * share
+        parts *= steps
+    return plane / parts
 
 
 def resample_planes(planes: DataFrame, shapes: DataFrame) -> DataFrame:
@@ -195,7 +201,7 @@ def resample_planes(planes: DataFrame, shapes: DataFrame) -> DataFrame:
                 for role in ROLES:
                     dense = np.zeros((plane["size_y"], plane["size_x"]))
                     dense[y[inside], x[inside]] = _values(plane[role], plane["n_voxels"])[inside]
-                    channels.append(interpolate(interpolate(dense, plane["out_y"], 0), plane["out_x"], 1).ravel())
+                    channels.append(resize(dense, plane["out_y"], plane["out_x"]).ravel())
                 yield _rows(plane, *np.divmod(np.arange(len(channels[0])), plane["out_x"]), channels, pa.float64())
 
     sizes = shapes.select("FOVId", "size_y", "size_x", "out_y", "out_x")
