@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voxcell.operators.ranking import rank_within_groups
+
 # Sketch accuracy for approximate percentiles: rank error <= n / 10000.
 APPROX_ACCURACY = 10000
 
@@ -48,24 +50,27 @@ LINE_FEATURES = ["dna_shape_volume", "cell_shape_volume", "dna_shape_sphericity"
 def features_by_line(features: DataFrame, manifest: DataFrame, names=LINE_FEATURES) -> DataFrame:
     """Per cell line: cells with features, and the median and mean of each feature.
 
-    Integer features (voxel counts) get the exact median: ``percentile``
-    keeps one count per distinct value, and voxel counts take few distinct
-    values. Continuous features get the median from a mergeable quantile
-    sketch (rank error at most ``n / 10000``), whose memory stays bounded
-    even for a line holding most cells. Nulls are left out of each
-    statistic.
+    Medians are exact. All values are ranked in one range-partitioned sort, so a line that holds most cells
+    spreads over many tasks. Nulls are left out of each statistic.
     """
-    lines = manifest.select("CellId", "CellLineId").dropDuplicates(["CellId"])
+    lines = manifest.select("CellId", F.col("CellLineId").cast("int").alias("CellLineId")).dropDuplicates(["CellId"])
     j = features.select("CellId", *names).join(lines, "CellId", "inner")
-    types = dict(j.dtypes)
-    aggs = [F.count(F.lit(1)).alias("n_cells")]
-    for n in names:
-        if types[n] in ("int", "bigint", "smallint"):
-            median = F.percentile(F.col(n), F.lit(0.5))
-        else:
-            median = F.percentile_approx(F.col(n), F.lit(0.5), APPROX_ACCURACY)
-        aggs += [median.cast("double").alias(f"{n}_median"), F.avg(n).alias(f"{n}_mean")]
-    return j.groupBy(F.col("CellLineId").cast("int").alias("CellLineId")).agg(*aggs)
+    means = j.groupBy("CellLineId").agg(F.count(F.lit(1)).alias("n_cells"), *[F.avg(n).alias(f"{n}_mean") for n in names])
+    values = j.select("CellLineId", "CellId", *[F.col(n).cast("double").alias(n) for n in names]).unpivot(
+        ["CellLineId", "CellId"], list(names), "feature", "value").filter(F.col("value").isNotNull())
+    middle = _medians(values, ["CellLineId", "feature"], "value", "CellId").groupBy(F.col("CellLineId").alias("_line")).agg(*[
+        F.max(F.when(F.col("feature") == n, F.col("median"))).alias(f"{n}_median") for n in names])
+    return means.join(middle, F.col("CellLineId").eqNullSafe(F.col("_line")), "left").select(
+        "CellLineId", "n_cells", *[f"{n}_{what}" for n in names for what in ("median", "mean")])
+
+
+def _medians(rows: DataFrame, groups: list[str], value: str, key: str) -> DataFrame:
+    """(groups, median) of ``value``, which must not be null; ``key`` tells rows with equal values apart."""
+    ranked = rank_within_groups(rows, groups, [value, key], "_rank")
+    sizes = ranked.groupBy(*[F.col(g).alias(f"_{g}") for g in groups]).agg(F.count(F.lit(1)).alias("_n"))
+    same = [F.col(g).eqNullSafe(F.col(f"_{g}")) for g in groups]
+    central = F.col("_rank").between(F.floor((F.col("_n") - 1) / 2), F.floor(F.col("_n") / 2))
+    return ranked.join(sizes, same).filter(central).groupBy(*groups).agg(F.avg(value).alias("median"))
 
 
 def average_cells(registered: DataFrame, manifest: DataFrame) -> DataFrame:
