@@ -134,9 +134,6 @@ def test_feature_summary_by_line_matches_pandas(spark, data_root):
         volumes = part["cell_shape_volume"].dropna().astype(float)
         assert row["cell_shape_volume_median"] == pytest.approx(volumes.median())
         assert row["cell_shape_volume_mean"] == pytest.approx(volumes.mean())
-        # continuous features: an observed value whose rank is within the sketch's error
-        values = np.sort(part["dna_shape_sphericity"].dropna().astype(float).to_numpy())
-        median = row["dna_shape_sphericity_median"]
-        ranks = [i for i, v in enumerate(values) if v == pytest.approx(median)]
-        assert ranks and min(abs(i - (len(values) - 1) / 2) for i in ranks) <= 0.01 * len(values) + 1
+        values = part["dna_shape_sphericity"].dropna().astype(float)
+        assert row["dna_shape_sphericity_median"] == pytest.approx(values.median())
         assert row["dna_shape_sphericity_mean"] == pytest.approx(values.mean())
