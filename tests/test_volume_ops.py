@@ -10,7 +10,11 @@ import pytest
 from voxcell.operators import normalize as N
 from voxcell.operators import resample as RS
 from voxcell.operators import stencils as ST
+from voxcell.operators.cells import select_cell_voxels
 from voxcell.operators.features import squared_distance_to
+from voxcell.operators.images import LABEL_ROLES
+from voxcell.operators.validation import label_presence
+from voxcell.sources.tables import read_label_voxels
 
 
 def _volume_rows(key, vol, name="v"):
@@ -158,3 +162,20 @@ def test_squared_distance_transform_matches_brute_force():
         d = ((pts - np.array(idx)) ** 2).sum(axis=1).min()
         assert got[idx] == d
     assert np.isinf(squared_distance_to(np.zeros((2, 2, 2), dtype=bool))).all()
+
+
+def test_mask_voxels_are_never_broadcast(spark, scratch_dir):
+    spark.range(1000).selectExpr("id % 4 AS image_id", "0 AS z", "int(id) AS y", "0 AS x", "array(1) AS labels").write.parquet(
+        f"{scratch_dir}/masks/label_voxels.parquet")
+    labels = read_label_voxels(spark, f"{scratch_dir}/masks")
+    images = spark.createDataFrame([("a", 0), ("b", 1)], "path string, image_id long")
+    cells = spark.createDataFrame([(7, 1, 5, "a", 0, "b", 0)], "CellId long, CellIndex int, FOVId long, " + ", ".join(
+        f"{path} string, {channel} int" for path, channel in LABEL_ROLES.values()))
+    selected = select_cell_voxels(cells, images, labels)
+    for found in (selected, label_presence(cells, images, labels, *LABEL_ROLES["membrane_segmentation"])):
+        plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+        depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+        scan = max(n for n, line in enumerate(plan) if "label_voxels" in line)
+        above = [plan[n] for n in range(scan) if depth[n] < min(depth[n + 1:scan + 1])]
+        assert any("SortMergeJoin" in line for line in above) and not any("BroadcastExchange" in line for line in above)
+    assert selected.count() == 500
