@@ -146,7 +146,7 @@ def test_texts_survive_the_template(turns):
 
 
 def test_long_conversations_are_rendered_in_stretches():
-    turns = [Turn("assistant" if n % 2 else "user", f"text {n}") for n in range(5 * chat_format.STRETCH + 3)]
+    turns = [Turn("assistant" if n % 2 else "user", f"text {n}") for n in range(163)]
     most = 0
 
     def template(some):
@@ -154,7 +154,20 @@ def test_long_conversations_are_rendered_in_stretches():
         most = max(most, len(some))
         return tagged_turns(some)
 
-    assert "".join(p.added for p in render_turns(turns, template)) == tagged_turns(turns) and most == chat_format.STRETCH
+    assert "".join(p.added for p in render_turns(turns, template)) == tagged_turns(turns) and most == len(turns)
+
+
+def test_templates_may_look_back_to_the_first_turn():
+    def answer_first(turns):  # the last answer stands at the top, and every turn names its place
+        answers = [t.text for t in turns if t.role == "assistant"]
+        return "".join([f"{answers[-1]}|" if answers else "", *(f"{n} {t.text};" for n, t in enumerate(turns))])
+
+    turns = [Turn("assistant" if n == 1 else "user", f"text {n}") for n in range(100)]
+    for template in (answer_first, tagged_turns):
+        text = ""
+        for piece in render_turns(turns, template, frozenset()):
+            text = text[:len(text) - piece.taken_back] + piece.added
+        assert text == template(turns)
 
 
 def test_rewriting_templates_are_detected():
