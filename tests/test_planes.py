@@ -5,6 +5,7 @@ from __future__ import annotations
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from voxcell.operators import planes as P
@@ -105,3 +106,9 @@ def test_whole_results_are_exact():
             value = sum(a * b * int(plane[min(i + p, 22), min(j + q, 16)])
                         for p, a in enumerate((1 - f, f)) for q, b in enumerate((1 - g, g)))
             assert got[y, x] == float(value)
+
+
+def test_python_gets_few_large_planes_at_once(spark):
+    planes = spark.range(0, 6, 1, 1).selectExpr("repeat('a', 3000000) AS plane")
+    rows = P.map_planes(planes, lambda batches: (pa.record_batch({"n": [batch.num_rows]}) for batch in batches), "n long").collect()
+    assert sum(r.n for r in rows) == 6 and max(r.n for r in rows) <= 2
