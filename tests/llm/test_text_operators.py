@@ -64,6 +64,15 @@ def test_bpe_columns_round_trip(odd):
     assert all(r.back == (r.text or "") for r in rows)
 
 
+def test_missing_and_empty_ids_decode_to_nothing(spark):
+    model = bpe.read_model()
+    known = bpe.vocabulary(model)
+    ids = [None, known.encode_piece("one").tolist(), [], None, known.encode_piece("two").tolist()]
+    rows = spark.createDataFrame(list(enumerate(ids)), "n int, ids array<int>").coalesce(1)
+    found = rows.select("n", bpe.decode_column(F.col("ids"), model).alias("text")).orderBy("n").collect()
+    assert [r.text for r in found] == ["", "one", "", "", "two"]
+
+
 # --- languages ----------------------------------------------------------------------------------------------------
 
 def test_languages_are_told_apart(spark, odd):

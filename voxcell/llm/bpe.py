@@ -11,6 +11,7 @@ The vocabulary is a ``tokenizers`` JSON file of a byte-level BPE model.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
 from array import array
@@ -19,6 +20,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 
@@ -179,6 +181,8 @@ def decode_column(ids: Column, model: str) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = vocabulary(model)
         for rows in batches:
-            yield pa.array([known.decode(r.as_py() or []) for r in rows], pa.string())
+            numbers = rows.flatten().to_numpy().tolist()  # much faster than row by row
+            ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(rows), 0).to_pylist()]).tolist()
+            yield pa.array([known.decode(numbers[start:end]) for start, end in itertools.pairwise(ends)], pa.string())
 
     return decode(ids)
