@@ -135,6 +135,14 @@ def test_gaussian_blur_matches_dense(spark, shape, sigma):
     np.testing.assert_allclose(_dense(got, shape), _dense_blur(vol, sigma), atol=1e-12)
 
 
+def test_blur_shuffles_planes_instead_of_voxels(spark):
+    df = spark.range(6400).selectExpr("id % 2 AS FOVId", *[f"CAST(id DIV {n} % {m} AS INT) AS {a}" for a, n, m in (("z", 2, 8), ("y", 16, 20), ("x", 320, 20))],
+                                      "CAST(id AS DOUBLE) AS v")
+    shapes = spark.createDataFrame([(0, 8, 20, 20), (1, 8, 20, 20)], "FOVId long, size_z int, size_y int, size_x int")
+    plan = ST.gaussian_blur(df, shapes, "v", 1.0)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rfind("MapInArrow") > plan.rfind("FlatMapGroupsInPandas")  # a plan is written from its last step to its first
+
+
 def test_difference_of_gaussians_is_never_negative(spark):
     rng = np.random.default_rng(3)
     vol = rng.random((4, 5, 6))
