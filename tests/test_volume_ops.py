@@ -12,7 +12,7 @@ from voxcell.operators import resample as RS
 from voxcell.operators import stencils as ST
 from voxcell.operators.cells import select_cell_voxels
 from voxcell.operators.features import squared_distance_to
-from voxcell.operators.images import LABEL_ROLES
+from voxcell.operators.images import LABEL_ROLES, stack_fov_channels
 from voxcell.operators.validation import label_presence
 from voxcell.sources.tables import read_label_voxels
 
@@ -143,6 +143,19 @@ def test_blur_shuffles_planes_instead_of_voxels(spark):
     assert plan.rfind("MapInArrow") > plan.rfind("FlatMapGroupsInPandas")  # a plan is written from its last step to its first
 
 
+def test_stacking_does_not_sort_dense_voxels(spark):
+    voxels = spark.createDataFrame([(1, 0, 0, x, 5, 6, 7, 8) for x in range(3)], "FOVId long, z int, y int, x int, dna int, membrane int, structure int, brightfield int")
+    fovs = spark.createDataFrame([(1, "raw", "nuc", "mem", 0, 0)], "FOVId long, SourceReadPath string, NucleusSegmentationReadPath string, "
+                                 "MembraneSegmentationReadPath string, ChannelIndexNucleusSegmentation int, ChannelIndexMembraneSegmentation int")
+    files = spark.createDataFrame([(i, path, 1, 1, 1, 1, 3, 1.0, 1.0, 1.0) for i, path in enumerate(("raw", "nuc", "mem"))],
+                                  "image_id long, path string, size_c int, size_t int, size_z int, size_y int, size_x int, "
+                                  "pixel_size_x double, pixel_size_y double, pixel_size_z double")
+    labels = spark.createDataFrame([(1, 0, 0, 1, [4]), (2, 0, 0, 1, [4]), (2, 0, 0, 2, [4])], "image_id long, z int, y int, x int, labels array<int>")
+    stacked = stack_fov_channels(voxels, fovs, files, labels)
+    assert "ShuffledHashJoin [FOVId" in stacked._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r)[3:6] for r in stacked.collect()) == [(0, 0, 0), (1, 4, 4), (2, 0, 4)]
+
+
 def test_difference_of_gaussians_is_never_negative(spark):
     rng = np.random.default_rng(3)
     vol = rng.random((4, 5, 6))
