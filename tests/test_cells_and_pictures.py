@@ -6,6 +6,7 @@ import math
 import os
 import random
 import struct
+import uuid
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,7 @@ from voxcell.operators import cells as C
 from voxcell.operators import render as RD
 from voxcell.operators import sheets as SH
 from voxcell.operators.features import merge_features
+from voxcell.plans.inputs import Run
 from voxcell.plans.picture_jobs import PictureRun
 from voxcell.plans.sheet_files import draw_sheet
 from voxcell.sources import exports as X
@@ -262,3 +264,13 @@ def test_inconsistent_fields_stop_a_strict_run(spark, data_root):
         changed = F.when(F.col("FOVId") == first, F.col("CellId").cast("string"))
         run.manifest = run.manifest.withColumns({c: F.coalesce(changed, F.col(c)) for c in ("PlateId", "WellName")})
         run.standardized
+
+
+def test_stored_voxels_are_not_sent_through_the_driver(spark, scratch_dir):
+    path = f"{scratch_dir}/masks-{uuid.uuid4().hex}"
+    spark.range(1_000_000).selectExpr(
+        "id DIV 1000 AS CellId", "1L AS FOVId", *[f"CAST(id DIV {n} % 10 AS INT) AS {a}" for a, n in (("z", 100), ("y", 10), ("x", 1))],
+        "id % 3 = 0 AS in_nucleus", "true AS in_membrane").coalesce(1).write.parquet(path)
+    Run(spark, "")
+    plan = C.shape_unaligned(spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "BroadcastExchange" not in plan
