@@ -20,7 +20,7 @@ from voxcell.operators import sheets as SH
 from voxcell.operators.features import merge_features
 from voxcell.plans.inputs import Run
 from voxcell.plans.picture_jobs import PictureRun
-from voxcell.plans.sheet_files import draw_sheet
+from voxcell.plans.sheet_files import PACKED, draw_sheet, pack_pictures, write_sheets
 from voxcell.sources import exports as X
 
 VOXEL_SCHEMA = ("CellId long, FOVId long, z int, y int, x int, in_nucleus boolean, in_membrane boolean, "
@@ -274,3 +274,15 @@ def test_stored_voxels_are_not_sent_through_the_driver(spark, scratch_dir):
     Run(spark, "")
     plan = C.shape_unaligned(spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" in plan and "BroadcastExchange" not in plan
+
+
+def test_small_pictures_are_drawn_by_several_tasks(spark, scratch_dir):
+    box = spark.createDataFrame([(6, 1, 2, 3)], "c int, z int, y int, x int")
+    pixels = spark.range(20).selectExpr("id AS CellId", "'all' AS view", "0 AS row", "1 AS col", "7S AS r", "8S AS g", "9S AS b")
+    packed = pack_pictures(pixels, box)
+    assert packed.select(F.spark_partition_id()).distinct().count() > 1
+    assert {bytes(p.rgb) for p in packed.collect()} == {bytes(3) + bytes([7, 8, 9]) + bytes(30)}
+    layout = SH.sheet_layout(spark.range(20).selectExpr("id AS CellId", "id AS FOVId"), ["FOVId"])
+    pictures = spark.createDataFrame([(str(n), "all", 1, 1, bytes([n, 0, 0])) for n in range(20)], PACKED)
+    files = write_sheets(layout, pictures, f"{scratch_dir}/spread").select("error", F.spark_partition_id().alias("task")).collect()
+    assert len(files) == 20 and not any(f.error for f in files) and len({f.task for f in files}) > 1
